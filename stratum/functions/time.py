@@ -30,4 +30,4 @@ WEEKDAY_NAMES = ["domingo", "segunda", "terca", "quarta", "quinta", "sexta", "sa
 def weekday_name(ts: Column | str) -> Column:
     c = F.col(ts) if isinstance(ts, str) else ts
     names = F.array(*[F.lit(n) for n in WEEKDAY_NAMES])
-    return F.element_at(names, F.dayofweek(c))
+    return F.when(c.isNotNull(), F.element_at(names, F.dayofweek(c)))
