@@ -246,3 +246,13 @@ def carrier_registry_conflicts(spark: SparkSession, tables_dir: str) -> DataFram
         .filter(F.col("linhas") >= 2)
         .select("icao", "linhas", "ativas", F.col("nomes").cast("bigint"), F.col("_pick.razao_social").alias("escolhido"))
     )
+
+
+def delay_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each scheduled flight scored with its risk of a late departure by a
+    model learned from carrier, route, hour and weekday."""
+    from stratum.operators import risk
+
+    features = risk.risk_features(wide(spark, tables_dir))
+    model = risk.fit_delay_risk(features)
+    return risk.score_delay_risk(model, features)
