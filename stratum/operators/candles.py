@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -97,8 +97,10 @@ def valid_tickers(silver: DataFrame) -> DataFrame:
     return valid_quotes(silver).select(F.trim(Q.ticker).alias("ticker")).distinct().orderBy("ticker")
 
 
-def daily_candles(valid: DataFrame, run_id: Column, loaded_at: Column) -> DataFrame:
+def daily_candles(valid: DataFrame, run_id: Column, loaded_at: Column, carry: Sequence[str] = ()) -> DataFrame:
+    """One candle per valid quote; ``carry`` names extra columns to keep."""
     return valid.select(
+        *carry,
         F.trim(Q.ticker).alias("ticker"),
         F.lit(DAILY).alias("timeframe"),
         F.col(Q.date).alias("time"),
