@@ -12,12 +12,6 @@ def field(content: Column | str, start: int, length: int) -> Column:
     return F.substring(c, start, length)
 
 
-def strip_one_cr(content: Column | str) -> Column:
-    """The line without one trailing carriage return."""
-    c = F.col(content) if isinstance(content, str) else content
-    return F.regexp_replace(c, "\r$", "")
-
-
 def digits(text: Column, n: int | None = None) -> Column:
     """True when ``text`` is only ASCII digits (exactly ``n`` when given)."""
     pattern = "^[0-9]+$" if n is None else f"^[0-9]{{{n}}}$"

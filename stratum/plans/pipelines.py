@@ -43,6 +43,8 @@ def landed_raw_gate(spark: SparkSession, manifest: DataFrame, years: tuple[int,
     a failing line, an empty file, or no file at all."""
     year_of = F.regexp_extract(L.file_name("source_file"), r"COTAHIST_A(\d{4})", 1).try_cast("int")
     files = manifest.select("path", year_of.alias("year")).filter(F.col("year").between(*years))
+    # The text source keeps each line's raw bytes, so byte widths are exact
+    # even for bytes that are not UTF-8, and blank lines are kept.
     lines = L.scan_lines(spark, L.manifest_paths(manifest)) if files.limit(1).count() else None
     all_years = spark.range(years[0], years[1] + 1).select(F.col("id").cast("int").alias("year"))
     if lines is None:

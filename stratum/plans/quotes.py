@@ -13,7 +13,6 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stratum.functions.text import strip_one_cr
 from stratum.operators import candles as C
 from stratum.operators import quotes as QU
 from stratum.operators.dedupe import keep_one_per_key, newest_snapshot
@@ -234,12 +233,18 @@ RAW_VIOLATIONS = ("blank", "bad_width", "bad_type")
 
 def raw_line_violation(content: Column) -> Column:
     """First failing raw-file test of a line, after removing one trailing CR:
-    empty, UTF-8 width other than 245 bytes, unknown record type."""
-    line = strip_one_cr(content)
+    empty, width other than 245 bytes, unknown record type.
+
+    Only byte-level string operations are used (no regular expression, which
+    would decode the line), so for lines read by the text source the width is
+    exact even when the bytes are not valid UTF-8.
+    """
+    has_cr = content.endswith("\r")
+    width = F.octet_length(content) - F.when(has_cr, 1).otherwise(0)
     return (
-        F.when(line == "", F.lit("blank"))
-        .when(F.octet_length(line) != QU.RECORD_WIDTH_BYTES, F.lit("bad_width"))
-        .when(~F.substring(line, 1, 2).isin(*QU.RECORD_TYPES), F.lit("bad_type"))
+        F.when((content == "") | (content == "\r"), F.lit("blank"))
+        .when(width != QU.RECORD_WIDTH_BYTES, F.lit("bad_width"))
+        .when(~F.substring(content, 1, 2).isin(*QU.RECORD_TYPES), F.lit("bad_type"))
     )
 
 
