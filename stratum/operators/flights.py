@@ -34,12 +34,11 @@ CANCELLED = "CANCELADO"
 COMPLETED = "REALIZADO"
 
 
-def silver_flights(bronze: DataFrame, transformed_at: Column) -> DataFrame:
-    """Typed mirror of bronze flights, one row per bronze row."""
-    times = {t: parse_wall_clock(F.col(t)) for t in TIME_COLUMNS}
-    typed = bronze.select(
+def typed_flights(bronze: DataFrame) -> DataFrame:
+    """Codes as text, the four times parsed, ``N/A`` reason read as NULL."""
+    return bronze.select(
         *CODE_COLUMNS,
-        *[times[t].alias(t) for t in TIME_COLUMNS],
+        *[parse_wall_clock(F.col(t)).alias(t) for t in TIME_COLUMNS],
         "situacao_voo",
         F.when(F.col("codigo_justificativa") == NO_REASON, F.lit(None).cast("string"))
         .otherwise(F.col("codigo_justificativa"))
@@ -47,20 +46,29 @@ def silver_flights(bronze: DataFrame, transformed_at: Column) -> DataFrame:
         "_arquivo_origem",
         "_ingerido_em",
     )
+
+
+def time_parts(t: str) -> list[Column]:
+    """A time, its date and its ``HH:mm`` text."""
+    return [F.col(t), F.to_date(t).alias(f"{t}_data"), F.date_format(t, "HH:mm").alias(f"{t}_hora")]
+
+
+def delay_columns() -> list[Column]:
+    """Whole minutes late at each end and the minutes recovered in flight."""
     dep = whole_minutes("partida_prevista", "partida_real")
     arr = whole_minutes("chegada_prevista", "chegada_real")
+    return [dep.alias("atraso_partida_min"), arr.alias("atraso_chegada_min"), (dep - arr).cast("int").alias("minutos_recuperados")]
+
+
+def silver_flights(bronze: DataFrame, transformed_at: Column) -> DataFrame:
+    """Typed mirror of bronze flights, one row per bronze row."""
+    typed = typed_flights(bronze)
     return typed.select(
         *CODE_COLUMNS,
-        *[
-            c
-            for t in TIME_COLUMNS
-            for c in (F.col(t), F.to_date(t).alias(f"{t}_data"), F.date_format(t, "HH:mm").alias(f"{t}_hora"))
-        ],
+        *[c for t in TIME_COLUMNS for c in time_parts(t)],
         "situacao_voo",
         "codigo_justificativa",
-        dep.alias("atraso_partida_min"),
-        arr.alias("atraso_chegada_min"),
-        (dep - arr).cast("int").alias("minutos_recuperados"),
+        *delay_columns(),
         "_arquivo_origem",
         "_ingerido_em",
         transformed_at.cast("timestamp").alias("_transformado_em"),

@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from stratum.functions.time import weekday_name
 from stratum.operators.contract import PLAUSIBLE_MAX, PLAUSIBLE_MIN
 from stratum.operators.dedupe import keep_one_per_key
-from stratum.operators.flights import CANCELLED, CODE_COLUMNS, COMPLETED, TIME_COLUMNS, usable_code
+from stratum.operators.flights import (
+    CANCELLED,
+    CODE_COLUMNS,
+    COMPLETED,
+    TIME_COLUMNS,
+    delay_columns,
+    time_parts,
+    usable_code,
+)
 
 ON_TIME_MINUTES = 15
 BRAZIL_PATTERN = "^S[BDIJNSW]"
@@ -71,10 +79,29 @@ DEDUPE_KEYS = [*CODE_COLUMNS, *TIME_COLUMNS, "situacao_voo"]
 
 def dedupe_flights(silver: DataFrame) -> DataFrame:
     """One row per flight identity (six codes, four times and the status,
-    NULLs equal): the earliest loaded. The only step that drops flights."""
+    NULLs equal): the earliest loaded, with every silver column. Ties on the
+    load time keep the smallest reason code, then file name."""
     return keep_one_per_key(silver, DEDUPE_KEYS, [F.col("_ingerido_em")])
 
 
+def flight_identities(silver: DataFrame) -> DataFrame:
+    """One row per flight identity with its earliest load time.
+
+    Every fact column is a function of the identity, so only the identity is
+    kept through the shuffle; the aggregate buffer is one timestamp, which
+    Spark combines in a hash table on the map side (copies and hot keys
+    collapse before the exchange). Derived columns are recomputed after it.
+    """
+    keyed = silver.groupBy(*DEDUPE_KEYS).agg(F.min("_ingerido_em").alias("_ingerido_em"))
+    return keyed.select(
+        *CODE_COLUMNS,
+        *[c for t in TIME_COLUMNS for c in time_parts(t)],
+        "situacao_voo",
+        *delay_columns(),
+        "_ingerido_em",
+    )
+
+
 FACT_COLUMNS = [
     "icao_empresa",
     "nome_companhia",
@@ -131,7 +158,7 @@ def flight_fact(silver: DataFrame, carriers: DataFrame, codes: DataFrame, proces
     Lookups (one row per carrier code, thirteen code rows) join by key; the
     planner broadcasts them while they stay under the broadcast threshold.
     """
-    base = dedupe_flights(silver)
+    base = flight_identities(silver)
     out_of_range = _outside(F.col("atraso_partida_min")) | _outside(F.col("atraso_chegada_min"))
     base = base.withColumn("atraso_fora_de_faixa", out_of_range)
     for m in ("atraso_partida_min", "atraso_chegada_min", "minutos_recuperados"):

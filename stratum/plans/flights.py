@@ -39,7 +39,7 @@ def run_clock(bronze: DataFrame, clock: dt.datetime | None = None) -> Column:
 
 
 def bronze_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, FLIGHT_RECORDS)
+    return read_table(spark, tables_dir, FLIGHT_RECORDS, balanced=True)
 
 
 def silver_mirror(spark: SparkSession, tables_dir: str, clock: dt.datetime | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stratum.operators import candles as C
 from stratum.operators import quotes as QU
 from stratum.operators.dedupe import keep_one_per_key, newest_snapshot
-from stratum.sources.tables import QUOTE_LINES, read_table
+from stratum.sources.tables import QUOTE_LINES, read_table, spread
 
 DEFAULT_RUN_ID = "manual"
 
@@ -24,7 +24,7 @@ DEFAULT_RUN_ID = "manual"
 def bronze_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The bronze quote table with the name of the Parquet file each row came from."""
     df = read_table(spark, tables_dir, QUOTE_LINES)
-    return df.select("*", F.col("_metadata.file_name").alias("_bronze_file"))
+    return spread(df.select("*", F.col("_metadata.file_name").alias("_bronze_file")))
 
 
 def year_bounds(lines: DataFrame) -> tuple[int, int] | None:

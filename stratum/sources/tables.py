@@ -24,5 +24,22 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, name))
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin rows over the cluster's cores when the scan yields fewer
+    input partitions than cores.
+
+    A Parquet split cannot be smaller than a row group, so a table stored as
+    a few large row groups would otherwise parse in a few tasks. With many
+    files (the normal case at scale) the scan already has enough partitions
+    and this is a no-op. Column pruning still applies below the exchange.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_table(spark: SparkSession, tables_dir: str, name: str, balanced: bool = False) -> DataFrame:
+    """A table of the folder; ``balanced`` spreads a thinly split scan."""
+    df = spark.read.parquet(table_path(tables_dir, name))
+    return spread(df) if balanced else df
