@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Session settings every job in this package assumes: ANSI semantics, UTC
 # instants, adaptive execution (runtime broadcast, coalescing, skew splits).
@@ -77,6 +78,26 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+def has_shared_dir(spark: SparkSession) -> bool:
+    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for the rounds that follow.
+
+    With a shared checkpoint folder the result is checkpointed there, which
+    also cuts its lineage. Without one it is persisted (memory, then disk);
+    its lineage stays, so a lost executor recomputes it from the inputs.
+    """
+    spark = df.sparkSession
+    if has_shared_dir(spark):
+        ensure_checkpoint_dir(spark)
+        return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder below the shared folder for one run."""
     return f"{shared_dir(spark)}/{purpose}/{uuid.uuid4().hex}"
