@@ -335,3 +335,30 @@ def merge_candle_batches(old: DataFrame, new: DataFrame) -> DataFrame:
     old_start = old.agg(F.min("time")).scalar()
     added = merged.filter(F.col("time") < old_start).agg(F.count(F.lit(1))).scalar()
     return merged.withColumn("added_before_start", F.coalesce(added, F.lit(0)).cast("bigint")).orderBy("time")
+
+
+def trading_gaps(daily: DataFrame) -> DataFrame:
+    """Per ticker: first and last daily candle, days with a candle, market
+    trading days in that span (days on which any ticker has a candle) and the
+    trading days it missed.
+
+    Trading days get an ordinal once (one row per calendar day, a bounded
+    set), so the days in a ticker's span are a difference of two ordinals:
+    equi-joins only, no range join against the calendar.
+    """
+    days = daily.select("time").distinct()
+    ordinal = days.select("time", F.row_number().over(Window.orderBy("time")).alias("_n"))
+    spans = daily.groupBy("ticker").agg(
+        F.min("time").alias("primeiro_dia"), F.max("time").alias("ultimo_dia"), F.count_distinct("time").alias("dias_com_candle")
+    )
+    first = ordinal.select(F.col("time").alias("primeiro_dia"), F.col("_n").alias("_a"))
+    last = ordinal.select(F.col("time").alias("ultimo_dia"), F.col("_n").alias("_b"))
+    j = spans.join(F.broadcast(first), "primeiro_dia").join(F.broadcast(last), "ultimo_dia")
+    return j.select(
+        "ticker",
+        "primeiro_dia",
+        "ultimo_dia",
+        F.col("dias_com_candle").cast("bigint"),
+        (F.col("_b") - F.col("_a") + 1).cast("bigint").alias("dias_de_pregao"),
+        (F.col("_b") - F.col("_a") + 1 - F.col("dias_com_candle")).cast("bigint").alias("dias_sem_candle"),
+    )

@@ -212,3 +212,18 @@ def distinct_routes(wide: DataFrame, relative_sd: float = 0.01) -> DataFrame:
     return wide.groupBy("nome_companhia").agg(
         F.count(F.lit(1)).alias("voos"), F.approx_count_distinct("rota_icao", relative_sd).cast("bigint").alias("rotas")
     )
+
+
+def carrier_route_share(wide: DataFrame) -> DataFrame:
+    """Per route and carrier: flights, the route's flights and the carrier's
+    share of them (2 places). Route totals come from the per-(route, carrier)
+    counts, so the second aggregation sees one row per carrier, not flights."""
+    per = wide.filter(F.col("rota_icao").isNotNull()).groupBy("rota_icao", "nome_companhia").agg(F.count(F.lit(1)).alias("voos"))
+    totals = per.groupBy("rota_icao").agg(F.sum("voos").alias("voos_rota"))
+    return per.join(totals, "rota_icao").select(
+        "rota_icao",
+        "nome_companhia",
+        "voos",
+        F.col("voos_rota").cast("bigint"),
+        rounded_percent(F.col("voos"), F.col("voos_rota")).alias("pct_rota"),
+    )

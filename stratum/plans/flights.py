@@ -256,3 +256,8 @@ def delay_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     features = risk.risk_features(wide(spark, tables_dir))
     model = risk.fit_delay_risk(features)
     return risk.score_delay_risk(model, features)
+
+
+def carrier_route_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each carrier's share of the flights on every route it flies."""
+    return R.carrier_route_share(wide(spark, tables_dir))

@@ -420,3 +420,8 @@ def missing_yearly_files(
     years = _years_frame(spark, (start_year, end_year)).withColumn("expected_path", expected_yearly_path(F.col("year")))
     landed = years.join(named, "year").filter(F.col("_source_file").endswith(F.col("expected_path"))).select("year")
     return years.join(landed, "year", "left_anti").orderBy("year")
+
+
+def ticker_trading_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trading days each ticker missed between its first and last candle."""
+    return C.trading_gaps(_daily(spark, tables_dir))

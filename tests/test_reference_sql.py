@@ -24,6 +24,7 @@ QUOTES = [
     "compare_snapshots",
     "snapshot_corrections",
     "missing_yearly_files",
+    "ticker_trading_gaps",
 ]
 
 FLIGHTS = [
@@ -54,6 +55,7 @@ FLIGHTS = [
     "late_reported_flights",
     "flight_dedupe_effect",
     "carrier_registry_conflicts",
+    "carrier_route_share",
 ]
 
 GOVERNANCE = [
