@@ -121,11 +121,6 @@ def entity_key(ticker: Column, date: Column, market: Column) -> Column:
     return F.concat(ticker, F.lit("|"), F.date_format(date, "yyyy-MM-dd"), F.lit("|"), market)
 
 
-def failed_years(parsed: DataFrame, year: str = "year") -> DataFrame:
-    """Years holding at least one unreadable trade record (one row per year)."""
-    return parsed.groupBy(year).agg(F.min(F.col("_parsed").cast("int")).alias("_ok")).filter("_ok = 0").select(year)
-
-
 SILVER_COLUMNS = [
     "year",
     Q.date,
@@ -159,14 +154,15 @@ def silver_quotes(
     file, then line content.
     """
     parsed = parse_trades(snapshot_trades.withColumn("_bronze_source_file", bronze_file))
-    bad = failed_years(parsed)
+    keys = ["year", Q.ticker, Q.date, Q.market]
+    # Years holding an unreadable record: the filter keeps only failing
+    # records and the distinct collapses them per year on the map side, so
+    # this second pass over the snapshot shuffles a few rows at most.
+    bad = parsed.filter(~F.col("_parsed")).select("year").distinct()
     good = parsed.join(F.broadcast(bad), parsed["year"].eqNullSafe(bad["year"]), "left_anti")
     kept = keep_one_per_key(
         good.select(
-            "year",
-            Q.date,
-            Q.ticker,
-            Q.market,
+            *keys,
             Q.open,
             Q.high,
             Q.low,
@@ -177,7 +173,7 @@ def silver_quotes(
             "content",
             "_bronze_source_file",
         ),
-        keys=["year", Q.ticker, Q.date, Q.market],
+        keys=keys,
         order=[F.col("_ingested_at"), F.col("_source_file"), F.col("content")],
         largest=True,
     )

@@ -24,7 +24,7 @@ DEFAULT_RUN_ID = "manual"
 def bronze_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The bronze quote table with the name of the Parquet file each row came from."""
     df = read_table(spark, tables_dir, QUOTE_LINES)
-    return spread(df.select("*", F.col("_metadata.file_name").alias("_bronze_file")))
+    return df.select("*", F.col("_metadata.file_name").alias("_bronze_file"))
 
 
 def year_bounds(lines: DataFrame) -> tuple[int, int] | None:
@@ -74,7 +74,8 @@ def _newest_trades(lines: DataFrame, years: tuple[int, int] | None) -> DataFrame
     scoped = lines.filter(F.col("year").isNotNull())
     if years is not None:
         scoped = scoped.filter(F.col("year").between(years[0], years[1]))
-    return QU.trade_records(newest_snapshot(scoped))
+    # Parsing is the per-row work: spread the chosen records over the cores.
+    return spread(QU.trade_records(newest_snapshot(scoped)))
 
 
 def silver_from_lines(
