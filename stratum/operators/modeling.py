@@ -13,7 +13,6 @@ from stratum.operators.flights import (
     CODE_COLUMNS,
     COMPLETED,
     TIME_COLUMNS,
-    delay_columns,
     time_parts,
     usable_code,
 )
@@ -88,16 +87,25 @@ def flight_identities(silver: DataFrame) -> DataFrame:
     """One row per flight identity with its earliest load time.
 
     Every fact column is a function of the identity, so only the identity is
-    kept through the shuffle; the aggregate buffer is one timestamp, which
-    Spark combines in a hash table on the map side (copies and hot keys
-    collapse before the exchange). Derived columns are recomputed after it.
+    kept through the shuffle; the aggregate buffers are a timestamp and two
+    integers, which Spark combines in a hash table on the map side (copies and
+    hot keys collapse before the exchange). The delay minutes travel as
+    aggregate values rather than being recomputed from the keys: a report's
+    filter on them then stays above the aggregate instead of being pushed
+    into the scan as repeated copies of the time parsing.
     """
-    keyed = silver.groupBy(*DEDUPE_KEYS).agg(F.min("_ingerido_em").alias("_ingerido_em"))
+    keyed = silver.groupBy(*DEDUPE_KEYS).agg(
+        F.min("_ingerido_em").alias("_ingerido_em"),
+        F.min("atraso_partida_min").alias("atraso_partida_min"),
+        F.min("atraso_chegada_min").alias("atraso_chegada_min"),
+    )
     return keyed.select(
         *CODE_COLUMNS,
         *[c for t in TIME_COLUMNS for c in time_parts(t)],
         "situacao_voo",
-        *delay_columns(),
+        "atraso_partida_min",
+        "atraso_chegada_min",
+        (F.col("atraso_partida_min") - F.col("atraso_chegada_min")).cast("int").alias("minutos_recuperados"),
         "_ingerido_em",
     )
 
@@ -158,11 +166,13 @@ def flight_fact(silver: DataFrame, carriers: DataFrame, codes: DataFrame, proces
     Lookups (one row per carrier code, thirteen code rows) join by key; the
     planner broadcasts them while they stay under the broadcast threshold.
     """
-    base = flight_identities(silver)
+    ids = flight_identities(silver)
     out_of_range = _outside(F.col("atraso_partida_min")) | _outside(F.col("atraso_chegada_min"))
-    base = base.withColumn("atraso_fora_de_faixa", out_of_range)
-    for m in ("atraso_partida_min", "atraso_chegada_min", "minutos_recuperados"):
-        base = base.withColumn(m, F.when(~F.col("atraso_fora_de_faixa"), F.col(m)))
+    masked = ("atraso_partida_min", "atraso_chegada_min", "minutos_recuperados")
+    flagged = ids.withColumn("atraso_fora_de_faixa", out_of_range)
+    base = flagged.select(
+        *[F.when(~F.col("atraso_fora_de_faixa"), F.col(c)).alias(c) if c in masked else F.col(c) for c in flagged.columns]
+    )
     pref = preferred_carriers(carriers).select(
         F.col("icao").alias("_c_icao"), F.col("razao_social").alias("_c_name"), F.col("origem_cadastro").alias("_c_origin")
     )
