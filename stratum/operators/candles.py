@@ -362,3 +362,51 @@ def trading_gaps(daily: DataFrame) -> DataFrame:
         (F.col("_b") - F.col("_a") + 1).cast("bigint").alias("dias_de_pregao"),
         (F.col("_b") - F.col("_a") + 1 - F.col("dias_com_candle")).cast("bigint").alias("dias_sem_candle"),
     )
+
+
+def candles_one_pass(valid: DataFrame, run_id: Column, loaded_at: Column) -> DataFrame:
+    """Daily and monthly candles from one aggregation over valid quotes.
+
+    Grouping sets emit each quote once per timeframe: by (file year, ticker,
+    day, market), which silver already makes unique, so the group is the
+    daily candle itself; and by (ticker, month), the monthly candle. The
+    quotes are read, and silver computed, once for both timeframes.
+    """
+    keyed = valid.select(
+        "year",
+        F.trim(Q.ticker).alias("ticker"),
+        F.trunc(Q.date, "month").alias("_month"),
+        F.col(Q.date).alias("_day"),
+        F.col(Q.market).alias("_market"),
+        F.col(Q.open).alias("_o"),
+        F.col(Q.high).alias("_h"),
+        F.col(Q.low).alias("_l"),
+        F.col(Q.close).alias("_c"),
+        F.col(Q.volume).cast(VOLUME_TYPE).alias("_v"),
+        loaded_at.cast("timestamp").alias("_clock"),
+    )
+    sets = [["year", "ticker", "_month", "_day", "_market"], ["ticker", "_month"]]
+    g = keyed.groupingSets(sets, "year", "ticker", "_month", "_day", "_market").agg(
+        F.grouping("_day").alias("_monthly"),
+        F.min_by("_o", "_day").alias("open"),
+        F.max("_h").alias("high"),
+        F.min("_l").alias("low"),
+        F.max_by("_c", "_day").alias("close"),
+        F.sum("_v").cast(VOLUME_TYPE).alias("volume_total"),
+        F.min("_market").alias("_min_market"),
+        F.max("_clock").alias("_ingested_at"),
+    )
+    monthly = F.col("_monthly") == 1
+    return g.select(
+        "ticker",
+        F.when(monthly, F.lit(MONTHLY)).otherwise(F.lit(DAILY)).alias("timeframe"),
+        F.when(monthly, F.col("_month")).otherwise(F.col("_day")).alias("time"),
+        F.when(monthly, F.col("_min_market")).otherwise(F.col("_market")).alias("tipo_mercado"),
+        "open",
+        "high",
+        "low",
+        "close",
+        "volume_total",
+        "_ingested_at",
+        run_id.cast("string").alias("_dag_run_id"),
+    )

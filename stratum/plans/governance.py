@@ -17,6 +17,7 @@ from stratum.operators import metadata as MD
 from stratum.operators import quality as QA
 from stratum.operators.flights import METRIC_COLUMNS, TIME_COLUMNS
 from stratum.plans import flights as FP
+from stratum.session import materialize
 from stratum.sources.tables import (
     AIRPORT_REGISTRY,
     COLUMN_DOCS,
@@ -170,11 +171,14 @@ def route_reachability(spark: SparkSession, tables_dir: str, start: str | None =
     flown = FP.fact(spark, tables_dir).filter(
         (F.col("voo_realizado") == F.lit(True)) & F.col("icao_origem").isNotNull() & F.col("icao_destino").isNotNull()
     )
+    # Flights per route, computed once: the edges, and the start's weight.
+    routes = materialize(
+        flown.groupBy(F.col("icao_origem").alias("origem"), F.col("icao_destino").alias("destino")).agg(F.count(F.lit(1)).alias("voos"))
+    )
     if start is None:
-        row = flown.groupBy("icao_origem").count().orderBy(F.col("count").desc(), "icao_origem").first()
+        row = routes.groupBy("origem").agg(F.sum("voos").alias("voos")).orderBy(F.col("voos").desc(), "origem").first()
         if row is None:
             return spark.createDataFrame([], "icao string, pernas int")
-        start = row["icao_origem"]
-    edges = flown.select(F.col("icao_origem").alias("origem"), F.col("icao_destino").alias("destino")).distinct()
-    reach = G.shortest_hops_from(edges, start)
+        start = row["origem"]
+    reach = G.shortest_hops_from(routes.select("origem", "destino"), start)
     return reach.select(F.col("node").alias("icao"), F.col("hops").cast("int").alias("pernas"))
