@@ -372,8 +372,9 @@ def candles_one_pass(valid: DataFrame, run_id: Column, loaded_at: Column) -> Dat
     daily candle itself; and by (ticker, month), the monthly candle. The
     quotes are read, and silver computed, once for both timeframes.
     """
+    year = F.col("year") if "year" in valid.columns else F.lit(None).cast("int")
     keyed = valid.select(
-        "year",
+        year.alias("year"),
         F.trim(Q.ticker).alias("ticker"),
         F.trunc(Q.date, "month").alias("_month"),
         F.col(Q.date).alias("_day"),
