@@ -149,6 +149,23 @@ def load_quote_years(
     )
 
 
+def refresh_candles(
+    spark: SparkSession,
+    lake_root: str,
+    prefixes: Iterable[str] | str | None = None,
+    run_id: str = QP.DEFAULT_RUN_ID,
+) -> DataFrame:
+    """Rebuild the candles of the chosen ticker prefixes from all silver
+    quotes of the lake and rewrite those tickers' partitions; other tickers,
+    and tickers left without valid quotes, keep their candles. Returns the
+    candles written."""
+    paths = quote_layer_paths(lake_root)
+    candles = QP.candles_from_silver(read_silver(spark, paths["silver"]), prefixes, run_id, F.current_timestamp())
+    write_candles(candles, paths["gold"])
+    tickers = candles.select("ticker").distinct()
+    return spark.read.parquet(paths["gold"]).join(tickers, "ticker", "left_semi")
+
+
 # Column comments of the flight layers; the wide table repeats the fact's.
 FLIGHT_COMMENTS = {
     "icao_empresa": "ICAO code of the operating carrier",

@@ -136,3 +136,30 @@ def test_candle_partitions_of_other_tickers_survive(spark, scratch):
     P.write_candles(spark.createDataFrame([("VALE3", "1d", d, 2), ("VALE5", "1d", d, 2)], schema), root)
     rows = sorted((r["ticker"], r["v"]) for r in spark.read.parquet(root).collect())
     assert rows == [("PETR4", 1), ("VALE3", 2), ("VALE5", 2)]
+
+
+def test_candle_refresh_over_a_lake_keeps_other_tickers(spark, scratch):
+    from decimal import Decimal
+
+    lake = f"{scratch}/lake"
+    paths = P.quote_layer_paths(lake)
+    schema = (
+        "year int, data_pregao date, ticker string, tipo_mercado string, preco_abertura decimal(18,2), preco_maximo decimal(18,2), "
+        "preco_minimo decimal(18,2), preco_fechamento decimal(18,2), volume_total decimal(18,2), _ingested_at timestamp"
+    )
+    d = Decimal
+    rows = [
+        (2024, dt.date(2024, 1, 2), "VALE3", "010", d(10), d(12), d(9), d(11), d(100), dt.datetime(2024, 2, 1)),
+        (2024, dt.date(2024, 1, 2), "PETR4", "010", d(10), d(12), d(9), d(11), d(100), dt.datetime(2024, 2, 1)),
+    ]
+    P.write_silver_years(spark.createDataFrame(rows, schema), paths["silver"])
+    old = spark.createDataFrame(
+        [("PETR4", "1d", dt.date(2023, 1, 2), "010", d(1), d(1), d(1), d(1), d(1), None, "old")],
+        "ticker string, timeframe string, time date, tipo_mercado string, open decimal(18,2), high decimal(18,2), "
+        "low decimal(18,2), close decimal(18,2), volume_total decimal(38,2), _ingested_at timestamp, _dag_run_id string",
+    )
+    P.write_candles(old, paths["gold"])
+    written = P.refresh_candles(spark, lake, ["VALE"])
+    assert {r["ticker"] for r in written.collect()} == {"VALE3"}
+    all_rows = spark.read.parquet(paths["gold"]).collect()
+    assert {(r["ticker"], r["timeframe"]) for r in all_rows} == {("PETR4", "1d"), ("VALE3", "1d"), ("VALE3", "1m")}
