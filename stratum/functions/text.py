@@ -16,12 +16,3 @@ def digits(text: Column, n: int | None = None) -> Column:
     """True when ``text`` is only ASCII digits (exactly ``n`` when given)."""
     pattern = "^[0-9]+$" if n is None else f"^[0-9]{{{n}}}$"
     return text.rlike(pattern)
-
-
-def is_blank(text: Column) -> Column:
-    """NULL, empty or only spaces."""
-    return text.isNull() | (F.trim(text) == "")
-
-
-def null_if_blank(text: Column) -> Column:
-    return F.when(is_blank(text), F.lit(None).cast("string")).otherwise(text)

@@ -22,7 +22,6 @@ def keep_one_per_key(
     keys: Sequence[str],
     order: Sequence[Column],
     largest: bool = False,
-    extra: Sequence[Column] = (),
 ) -> DataFrame:
     """One row per ``keys``: the row whose ``order`` tuple is smallest
     (or largest). NULL keys are equal to each other.
@@ -31,8 +30,7 @@ def keep_one_per_key(
     prefers present values (descending, NULLs last) and ``largest=False``
     prefers NULL; wrap a column as ``(c.isNull(), c)`` to put NULLs last when
     taking the smallest. Rows tied on every ordering value are broken by the
-    remaining columns, so the choice is deterministic. ``extra`` aggregates
-    (named) are computed over each whole group in the same pass.
+    remaining columns, so the choice is deterministic.
     """
     payload = [c for c in df.columns if c not in keys]
     ordered = F.struct(
@@ -40,11 +38,10 @@ def keep_one_per_key(
         F.struct(*payload).alias(_ROW),
     )
     pick = F.max(ordered) if largest else F.min(ordered)
-    kept = df.groupBy(*keys).agg(pick.alias("_pick"), *extra)
-    names = [kept.columns[len(keys) + 1 + i] for i in range(len(extra))]
-    return kept.select(
-        *[F.col(k) for k in keys], *[F.col(f"_pick.{_ROW}.{c}").alias(c) for c in payload], *names
-    ).select(*df.columns, *names)
+    kept = df.groupBy(*keys).agg(pick.alias("_pick"))
+    return kept.select(*[F.col(k) for k in keys], *[F.col(f"_pick.{_ROW}.{c}").alias(c) for c in payload]).select(
+        *df.columns
+    )
 
 
 def newest_snapshot(df: DataFrame, by: str = "year", version: str = "_ingested_date") -> DataFrame:
