@@ -78,9 +78,11 @@ DEDUPE_KEYS = [*CODE_COLUMNS, *TIME_COLUMNS, "situacao_voo"]
 
 def dedupe_flights(silver: DataFrame) -> DataFrame:
     """One row per flight identity (six codes, four times and the status,
-    NULLs equal): the earliest loaded, with every silver column. Ties on the
-    load time keep the smallest reason code, then file name."""
-    return keep_one_per_key(silver, DEDUPE_KEYS, [F.col("_ingerido_em")])
+    NULLs equal): the earliest loaded, with its reason code and source file.
+    Ties on the load time keep the smallest reason code, then file name. The
+    other silver columns are functions of the identity and are not carried."""
+    rows = silver.select(*DEDUPE_KEYS, "_ingerido_em", "codigo_justificativa", "_arquivo_origem")
+    return keep_one_per_key(rows, DEDUPE_KEYS, [F.col("_ingerido_em")])
 
 
 def flight_identities(silver: DataFrame) -> DataFrame:

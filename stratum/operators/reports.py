@@ -105,9 +105,9 @@ def monthly_punctuality_by_carrier(wide: DataFrame) -> DataFrame:
 
 def airport_traffic_by_month(wide: DataFrame) -> DataFrame:
     rows = wide.filter(F.col("icao_origem").isNotNull() & F.col("mes_referencia").isNotNull())
-    s = rows.groupBy("icao_origem", "mes_referencia").agg(
-        F.min("nome_aeroporto_origem").alias("nome_aeroporto_origem"), *_partials()
-    )
+    # The airport name is a function of the code, so grouping by it adds no
+    # groups and keeps every aggregate buffer numeric (a hash aggregate).
+    s = rows.groupBy("icao_origem", "mes_referencia", "nome_aeroporto_origem").agg(*_partials())
     return s.select(
         "icao_origem", "mes_referencia", "nome_aeroporto_origem", "voos", F.col("_cancelled").cast("bigint").alias("cancelados"), _pct_late()
     )
