@@ -34,3 +34,22 @@ def test_reports_read_only_needed_columns(spark, sf_tables):
     text = _formatted(governance.sentinel_profile(spark, sf_tables))
     read_schema = [line for line in text.splitlines() if "ReadSchema" in line][0]
     assert "partida_real" in read_schema and "icao_empresa" not in read_schema
+
+
+def test_report_filters_on_delays_stay_above_the_dedupe(spark, sf_tables):
+    text = _formatted(flights.recovery_by_carrier(spark, sf_tables))
+    filters = [line for line in text.splitlines() if line.lstrip().startswith("Condition") and "RLIKE" in line]
+    # The only parsing is in the projection feeding the dedupe; no filter
+    # repeats it.
+    assert not filters
+
+
+def test_spread_only_acts_on_thin_scans(spark, scratch):
+    from stratum.sources.tables import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    thin = spark.range(100).coalesce(1)
+    assert spread(thin).rdd.getNumPartitions() == cores
+    wide = spark.range(1000).repartition(cores * 2)
+    assert spread(wide) is wide
+    assert sorted(r[0] for r in spread(thin).collect()) == list(range(100))
