@@ -206,6 +206,22 @@ FLIGHT_COMMENTS = {
     "_processado_em": "Logical time of the gold run",
 }
 
+# One-line description of each flight table, recorded as its table comment.
+TABLE_COMMENTS = {
+    "bronze.vra": "Monthly flight files as landed: every field as text, with source file and load time",
+    "bronze.aerodromos": "Aerodrome registry as landed (ISO-8859-1 source), every field as text",
+    "bronze.empresas_nacionais": "National carrier registry as landed",
+    "bronze.empresas_estrangeiras": "Foreign carrier registry as landed",
+    "silver.vra": "Typed mirror of the flights: parsed times, date and hour parts, delay minutes; one row per bronze row",
+    "silver.empresas": "Both carrier registries in one table, tagged by source",
+    "silver.aeroportos": "Typed aerodrome registry with numeric altitude",
+    "silver.codigos": "Authorisation and line-type code descriptions",
+    "silver.vra_quarentena": "Flights failing at least one contract rule, with the failed rules in order",
+    "gold.dim_aeroporto": "One row per airport code seen in flights, enriched from the registry",
+    "gold.fato_voos": "Deduplicated flights with masked delays, on-time flags, labels, scope and calendar columns",
+    "gold.obt_voos": "The flight fact with origin and destination airport attributes, for reporting",
+}
+
 FLIGHT_TABLES = [
     "bronze.vra",
     "bronze.aerodromos",
@@ -236,11 +252,12 @@ def _publish(spark: SparkSession, df: DataFrame, lake_root: str, name: str, comm
 
 
 def _catalog_tables(spark: SparkSession, lake_root: str, catalog: str, clock) -> None:
-    """Column documentation and table tags of every written table, as two
-    metadata tables under ``_catalog``."""
-    docs, tags = [], []
+    """Column documentation, table tags and table comments of every written
+    table, as metadata tables under ``_catalog``."""
+    docs, tags, comments = [], [], []
     for name in FLIGHT_TABLES:
         layer, table = name.split(".")
+        comments.append((catalog, layer, table, TABLE_COMMENTS[name]))
         schema = spark.read.parquet(table_path(lake_root, name)).schema
         for pos, f in enumerate(schema.fields, start=1):
             docs.append((catalog, layer, table, f.name, pos, f.dataType.simpleString(), f.metadata.get("comment")))
@@ -257,6 +274,10 @@ def _catalog_tables(spark: SparkSession, lake_root: str, catalog: str, clock) ->
         spark.createDataFrame(tags, "catalog_name string, schema_name string, table_name string, tag_name string, tag_value string"),
         f"{root}/_catalog/table_tags",
     )
+    W.refresh_table(
+        spark.createDataFrame(comments, "table_catalog string, table_schema string, table_name string, comment string"),
+        f"{root}/_catalog/table_comments",
+    )
 
 
 def refresh_flight_layers(

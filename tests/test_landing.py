@@ -163,3 +163,34 @@ def test_candle_refresh_over_a_lake_keeps_other_tickers(spark, scratch):
     assert {r["ticker"] for r in written.collect()} == {"VALE3"}
     all_rows = spark.read.parquet(paths["gold"]).collect()
     assert {(r["ticker"], r["timeframe"]) for r in all_rows} == {("PETR4", "1d"), ("VALE3", "1d"), ("VALE3", "1m")}
+
+
+def test_flight_layer_refresh_documents_every_table(spark, scratch):
+    flights_body = "\ufeffAtualizado em: 08/02/2025\n" + FLIGHT_HEADER + "\n"
+    flights_body += '"AAA";"0001";"0";"N";"SBGR";"SBRJ";"2025-01-10 10:00:00";"2025-01-10 10:20:00";"2025-01-10 12:00:00";"2025-01-10 12:05:00";"REALIZADO";"N/A"\n'
+    flights_body += '"ZZZ";"0002";"1";"X";"LPPT";"SBRJ";"null";"null";"null";"null";;"XS"\n'
+    airports_body = "Atualizado em: 02/12/2025\nCódigo OACI;CIAD;Nome;Município;UF;Município Servido;UF Servido;Latitude;Longitude;Altitude;Situação\n"
+    airports_body += "SBGR;SP01;Guarulhos;Guarulhos;São Paulo;;;23°26'08\"S;046°28'23\"W;749,3;ATIVO\n"
+    airports_body += "SBRJ;RJ01;Santos Dumont;Rio de Janeiro;Rio de Janeiro;;;22°54'36\"S;043°09'47\"W;3,4;ATIVO\n"
+    carriers_header = '"ICAO";"Estrangeira";"Razao";"Servico";"Cidade";"UF";"Ativa"\n'
+    national_body = "\ufeffAtualizado em: 02/12/2025\n" + carriers_header + '"AAA";"AA";"ALFA";"REGULAR";"SP";"SP";"ATIVA"\n'
+    foreign_body = "\ufeffAtualizado em: 02/12/2025\n" + carriers_header + '"FFF";;"FOXTROT";"REGULAR";"LISBOA";;"ATIVA"\n'
+    t = dt.datetime(2025, 2, 8)
+    land = f"{scratch}/land"
+    fm = _manifest(spark, [(_write(f"{land}/v", "voos_2025_01.csv", flights_body.encode()), "voos_2025_01.csv", t, "r")])
+    am = _manifest(spark, [(_write(f"{land}/a", "aerodromos.csv", airports_body.encode("iso-8859-1")), "aerodromos.csv", t, "r")])
+    nm = _manifest(spark, [(_write(f"{land}/n", "empresas_nacionais.csv", national_body.encode()), "empresas_nacionais.csv", t, "r")])
+    gm = _manifest(spark, [(_write(f"{land}/g", "empresas_estrangeiras.csv", foreign_body.encode()), "empresas_estrangeiras.csv", t, "r")])
+    codes = spark.createDataFrame([("codigo_di", "0", "Regular")], "dominio string, codigo string, descricao string")
+    lake = f"{scratch}/lake"
+    first = {r["tabela"]: r["linhas"] for r in P.refresh_flight_layers(spark, fm, am, nm, gm, codes, lake).collect()}
+    assert first["bronze.vra"] == first["silver.vra"] == 2
+    assert first["gold.fato_voos"] == first["gold.obt_voos"] == 2
+    assert first["silver.vra_quarentena"] == 1 and first["silver.empresas"] == 2 and first["gold.dim_aeroporto"] == 3
+    again = {r["tabela"]: r["linhas"] for r in P.refresh_flight_layers(spark, fm, am, nm, gm, codes, lake).collect()}
+    assert again == first
+    assert spark.read.parquet(f"{lake}/_catalog/table_comments").count() == len(P.FLIGHT_TABLES)
+    fact_docs = spark.read.parquet(f"{lake}/_catalog/column_docs").filter("table_name = 'fato_voos'").collect()
+    assert fact_docs and all(r["comment"] for r in fact_docs)
+    audit = spark.read.parquet(f"{lake}/_catalog/contract_audit").collect()
+    assert len(audit) == 9 and all(r["aprovadas"] + r["reprovadas"] == 2 for r in audit)
