@@ -24,7 +24,9 @@ def test_record_layout_is_245_characters():
 
 
 def test_latest_row_wins_with_exact_decimals(spark):
-    rec = lambda close, volume: record(open=1234, high=5678, low=1000, close=close, volume=volume)
+    def rec(close, volume):
+        return record(open=1234, high=5678, low=1000, close=close, volume=volume)
+
     rows = [
         (rec(9999, 123456), dt.datetime(2024, 1, 2), "COTAHIST_Z_OLD.TXT", "r1", 2024, "s"),
         (rec(1234, 123456), dt.datetime(2024, 1, 3), "COTAHIST_A.TXT", "r2", 2024, "s"),
@@ -83,7 +85,7 @@ def test_bronze_gate_cases(spark):
 
 def _silver(spark, rows):
     schema = "ticker string, data_pregao date, tipo_mercado string, preco_abertura decimal(18,2), preco_maximo decimal(18,2), preco_minimo decimal(18,2), preco_fechamento decimal(18,2), volume_total decimal(18,2), _ingested_at timestamp"
-    d = lambda x: Decimal(x)
+    d = Decimal
     return spark.createDataFrame(
         [(t, dt.date.fromisoformat(day), m, d(o), d(h), d(lo), d(c), d(v), dt.datetime(2024, 3, 1)) for t, day, m, o, h, lo, c, v in rows],
         schema,

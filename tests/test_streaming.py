@@ -17,9 +17,12 @@ def _land(df, root, pieces, start, stop):
         df.filter(key == i).coalesce(1).write.mode("overwrite").parquet(f"{root}/piece={i:03d}")
 
 
+def _key(row):
+    return tuple((x is None, str(x)) for x in row)
+
+
 def _same(a, b, cols):
-    key = lambda r: tuple((x is None, str(x)) for x in r)
-    assert sorted(rows_of_spark(a.select(*cols)), key=key) == sorted(rows_of_spark(b.select(*cols)), key=key)
+    assert sorted(rows_of_spark(a.select(*cols)), key=_key) == sorted(rows_of_spark(b.select(*cols)), key=_key)
 
 
 def test_quarantine_stream_restart(spark, sf_tables, scratch):
