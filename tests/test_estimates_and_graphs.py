@@ -82,6 +82,8 @@ def test_reachability_matches_brute_force(spark):
 
 
 def test_risk_model_learns_planted_signal(spark):
+    # Flights made up for the test: carrier AAA and evening departures are late
+    # more often, so a model that learns anything ranks them higher.
     rnd = random.Random(3)
     rows = []
     for i in range(4000):

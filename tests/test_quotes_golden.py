@@ -1,4 +1,7 @@
-"""Golden cases for quote parsing, gates, deduplication, candles and reads."""
+"""Golden cases for quote parsing, gates, deduplication, candles and reads.
+
+Every record, ticker and price below is made up for the test.
+"""
 
 import datetime as dt
 from decimal import Decimal
