@@ -17,7 +17,7 @@ import datetime as dt
 from collections.abc import Iterable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratum.operators import contract as K
@@ -60,6 +60,40 @@ def landed_raw_gate(spark: SparkSession, manifest: DataFrame, years: tuple[int,
     return bad_lines.unionByName(empty).unionByName(missing).distinct()
 
 
+def landed_raw_violations(spark: SparkSession, manifest: DataFrame) -> DataFrame:
+    """First failing line of every landed file with one, by file and 1-based
+    line number, plus its violation.
+
+    The text source gives no line numbers, so they are rebuilt: rows keep
+    their order within a split, and an increasing id numbers them there; the
+    lines before a split are the summed line counts of the file's earlier
+    splits (a prefix sum over a file's splits, a handful of rows per file).
+    The counting pass runs only for files that have a failing line.
+    """
+    lines = L.scan_lines(spark, L.manifest_paths(manifest)).withColumn("_id", F.monotonically_increasing_id())
+    bad = lines.withColumn("v", QP.raw_line_violation(F.col("content"))).filter(F.col("v").isNotNull())
+    failing_files = bad.select("_path").distinct()
+    splits = (
+        lines.join(F.broadcast(failing_files), "_path", "left_semi")
+        .groupBy("_path", "_block")
+        .agg(F.min("_id").alias("_first_id"), F.count(F.lit(1)).alias("_n"))
+    )
+    before = F.sum("_n").over(Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = splits.select("_path", "_block", "_first_id", F.coalesce(before, F.lit(0)).alias("_before"))
+    numbered = bad.join(offsets, ["_path", "_block"]).select(
+        "_path", (F.col("_before") + F.col("_id") - F.col("_first_id") + 1).alias("line_no"), "v"
+    )
+    first = numbered.groupBy("_path").agg(F.min(F.struct("line_no", "v")).alias("f"))
+    m = manifest.select(F.col("path").alias("_path"), "source_file", "ingested_at")
+    return first.join(m, "_path").select(
+        F.regexp_extract(L.file_name("source_file"), r"COTAHIST_A(\d{4})", 1).try_cast("int").alias("year"),
+        "source_file",
+        F.date_format("ingested_at", "yyyy-MM-dd_HH-mm-ss").alias("ingested_date"),
+        F.col("f.line_no").cast("bigint").alias("line_no"),
+        F.col("f.v").alias("violation"),
+    )
+
+
 def write_silver_years(silver: DataFrame, silver_root: str) -> None:
     """Replace only the written years' partitions; other years stay."""
     W.write_partitions(silver.repartition("year", "ticker"), silver_root, ["year"])

@@ -194,3 +194,31 @@ def test_flight_layer_refresh_documents_every_table(spark, scratch):
     assert fact_docs and all(r["comment"] for r in fact_docs)
     audit = spark.read.parquet(f"{lake}/_catalog/contract_audit").collect()
     assert len(audit) == 9 and all(r["aprovadas"] + r["reprovadas"] == 2 for r in audit)
+
+
+def test_landed_raw_gate_names_the_first_failing_line(spark, scratch):
+    rec = record().encode()
+    land = f"{scratch}/gate"
+    p1 = _write(land, "COTAHIST_A2024.TXT", rec + b"\n" + rec + b"\n" + b"XX" + b" " * 243 + b"\n" + b"\n")
+    p2 = _write(land, "COTAHIST_A2023.TXT", rec + b"\n" + rec + b"\n")
+    p3 = _write(land, "COTAHIST_A2022.TXT", b"01\n" + b"\xff\xff" + b" " * 243 + b"\n")
+    t = dt.datetime(2024, 1, 3)
+    m = _manifest(spark, [(p1, "ano=2024/COTAHIST_A2024.TXT", t, "r"), (p2, "ano=2023/COTAHIST_A2023.TXT", t, "r"),
+                          (p3, "ano=2022/COTAHIST_A2022.TXT", t, "r")])
+    got = {r["year"]: (r["line_no"], r["violation"]) for r in P.landed_raw_violations(spark, m).collect()}
+    assert got == {2024: (3, "bad_type"), 2022: (1, "bad_width")}
+
+
+def test_landed_raw_gate_counts_lines_across_splits(spark, scratch):
+    rec = record().encode()
+    body = (rec + b"\n") * 57 + b"XX" + b" " * 243 + b"\n" + (rec + b"\n") * 20
+    p = _write(f"{scratch}/split", "COTAHIST_A2024.TXT", body)
+    m = _manifest(spark, [(p, "ano=2024/COTAHIST_A2024.TXT", dt.datetime(2024, 1, 3), "r")])
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        assert L.scan_lines(spark, L.manifest_paths(m)).select("_block").distinct().count() > 3
+        got = [(r["line_no"], r["violation"]) for r in P.landed_raw_violations(spark, m).collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == [(58, "bad_type")]
