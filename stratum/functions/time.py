@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Accepted shape of a flight time: date, space, time, optional fraction of up
 # to nine digits (cut to microseconds by the cast).
-WALL_CLOCK_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
+WALL_CLOCK_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?\z"
 
 
 def parse_wall_clock(text: Column | str) -> Column:
@@ -17,10 +17,11 @@ def parse_wall_clock(text: Column | str) -> Column:
 
 
 def whole_minutes(start: Column | str, end: Column | str) -> Column:
-    """Whole minutes elapsed from ``start`` to ``end``, truncated toward zero."""
+    """Whole minutes elapsed from ``start`` to ``end``, truncated toward zero;
+    NULL beyond the range of an int, some four thousand years."""
     s = F.col(start) if isinstance(start, str) else start
     e = F.col(end) if isinstance(end, str) else end
-    return F.timestamp_diff("MINUTE", s, e).cast("int")
+    return F.timestamp_diff("MINUTE", s, e).try_cast("int")
 
 
 # Weekday names without accents, Sunday first (Spark's dayofweek: Sunday = 1).

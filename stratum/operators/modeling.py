@@ -35,9 +35,8 @@ def country_of(code: Column) -> Column:
 
 
 def airport_name(code: Column, registered_name: Column, registered: Column) -> Column:
-    return F.when(registered, registered_name).otherwise(
-        F.concat(F.lit("AEROPORTO FORA DO CADASTRO ANAC ("), code, F.lit(")"))
-    )
+    """The registered name; a label with the code for airports that have none."""
+    return F.coalesce(F.when(registered, registered_name), F.concat(F.lit("AEROPORTO FORA DO CADASTRO ANAC ("), code, F.lit(")")))
 
 
 def airport_keys(flights: DataFrame) -> DataFrame:

@@ -131,8 +131,9 @@ def scope_gap_by_airport(wide: DataFrame, min_n: int = 2000, k: int = 10) -> Dat
         .filter((F.col("voos_domesticos") >= min_n) & (F.col("voos_internacionais") >= min_n))
     )
     # Difference of the unrounded means as one exact fraction.
-    gap_num = F.col("_is") * F.col("_dn") - F.col("_ds") * F.col("_in")
-    gap_den = F.col("_in") * F.col("_dn")
+    ds, dn, is_, in_ = (F.col(c).cast("decimal(19,0)") for c in ("_ds", "_dn", "_is", "_in"))
+    gap_num = is_ * dn - ds * in_
+    gap_den = in_ * dn
     out = s.select(
         *keys,
         F.col("voos_domesticos").cast("bigint"),

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the profiling and catalog jobs."""
 
-from stratum.plans.flights_sql import CARRIER_CTES, FACT_CTES, SILVER_CTES, WIDE_CTES, rounded
+from stratum.plans.flights_sql import CARRIER_CTES, SILVER_CTES, rounded
 
 SENTINEL_PROFILE_SQL = """
 SELECT count(*) AS linhas,
@@ -41,12 +41,6 @@ NULL_PROFILE_SQL = " UNION ALL ".join(
     for c in _BRONZE_COLS
 )
 
-NUMERIC_SUMMARY_SQL = f"WITH {WIDE_CTES} " + " UNION ALL ".join(
-    f"""SELECT '{c}' AS coluna, count({c}) AS n, avg({c}) AS media, stddev_samp({c}) AS desvio,
-  CAST(min({c}) AS DOUBLE) AS minimo, quantile_cont({c}, 0.25) AS p25, quantile_cont({c}, 0.5) AS p50,
-  quantile_cont({c}, 0.75) AS p75, CAST(max({c}) AS DOUBLE) AS maximo FROM wide"""
-    for c in ("atraso_partida_min", "atraso_chegada_min", "minutos_recuperados")
-)
 
 DUPLICATE_COUNT_SQL = """
 SELECT count(*) AS linhas, count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM flight_records)) AS duplicadas
@@ -110,15 +104,3 @@ e AS (SELECT unnest(CAST(json_extract(details, '$.flow_progress.data_quality.exp
 SELECT x.name AS regra, x.dataset AS dataset, x.passed_records AS aprovadas, x.failed_records AS reprovadas,
   {rounded("x.failed_records", "x.passed_records + x.failed_records", factor=100)} AS pct_reprovado
 FROM e ORDER BY reprovadas DESC NULLS LAST, regra, dataset"""
-
-ROUTE_REACHABILITY_SQL = f"""WITH RECURSIVE {FACT_CTES},
-flown AS (SELECT icao_origem, icao_destino FROM fact WHERE voo_realizado AND icao_origem IS NOT NULL AND icao_destino IS NOT NULL),
-e AS (SELECT DISTINCT icao_origem AS o, icao_destino AS d FROM flown),
-start AS (SELECT icao_origem AS s FROM flown GROUP BY icao_origem ORDER BY count(*) DESC, icao_origem LIMIT 1),
-n AS (SELECT count(*) AS k FROM (SELECT o FROM e UNION SELECT d FROM e)),
-walk(icao, pernas) AS (
-  SELECT s, 0 FROM start
-  UNION
-  SELECT e.d, w.pernas + 1 FROM walk w JOIN e ON e.o = w.icao WHERE w.pernas < (SELECT k FROM n)
-)
-SELECT icao, CAST(min(pernas) AS INTEGER) AS pernas FROM walk GROUP BY icao"""

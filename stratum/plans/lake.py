@@ -14,6 +14,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratum.session import materialize
+
 LAYERS = ("bronze", "silver", "gold")
 DEFAULT_MAX_ROWS = 1000
 MAX_ROWS_LIMIT = 100_000
@@ -87,5 +89,6 @@ def lake_query(
         raise ValueError(f"max_rows must be within 1..{MAX_ROWS_LIMIT}")
     register_lake_views(spark, root)
     result = spark.sql(sql, args=args) if args else spark.sql(sql)
-    truncated = result.limit(int(max_rows) + 1).count() > int(max_rows)
-    return result.limit(int(max_rows)).withColumn("truncated", F.lit(truncated))
+    # One run decides both the rows and the flag.
+    kept = materialize(result.limit(int(max_rows) + 1))
+    return kept.limit(int(max_rows)).withColumn("truncated", F.lit(kept.count() > int(max_rows)))

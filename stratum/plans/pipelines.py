@@ -219,8 +219,14 @@ FLIGHT_COMMENTS = {
     "partida_prevista_data": "Date of the scheduled departure",
     "partida_prevista_hora": "HH:mm of the scheduled departure",
     "partida_real": "Actual departure, local wall-clock time",
+    "partida_real_data": "Date of the actual departure",
+    "partida_real_hora": "HH:mm of the actual departure",
     "chegada_prevista": "Scheduled arrival, local wall-clock time",
+    "chegada_prevista_data": "Date of the scheduled arrival",
+    "chegada_prevista_hora": "HH:mm of the scheduled arrival",
     "chegada_real": "Actual arrival, local wall-clock time",
+    "chegada_real_data": "Date of the actual arrival",
+    "chegada_real_hora": "HH:mm of the actual arrival",
     "hora_partida_prevista": "Hour of the scheduled departure",
     "dia_semana": "Weekday of the scheduled departure",
     "mes_referencia": "First instant of the month of the scheduled departure",
@@ -238,6 +244,50 @@ FLIGHT_COMMENTS = {
     "_ingerido_em": "Load time of the source file (UTC)",
     "_transformado_em": "Logical time of the silver run",
     "_processado_em": "Logical time of the gold run",
+    "_quarentenado_em": "Logical time of the quarantine run",
+    "motivos_quarentena": "Failed contract rules, in order",
+    "icao": "ICAO code of the aerodrome or carrier",
+    "ciad": "National aerodrome code",
+    "nome": "Registered name of the aerodrome",
+    "municipio": "Municipality of the aerodrome",
+    "uf": "State",
+    "municipio_servido": "Municipality that the aerodrome serves",
+    "uf_servido": "State that the aerodrome serves",
+    "latitude": "Latitude in degrees, minutes and seconds",
+    "longitude": "Longitude in degrees, minutes and seconds",
+    "altitude": "Altitude in metres",
+    "situacao": "Registration status",
+    "sigla_iata": "IATA code of the carrier",
+    "razao_social": "Registered name of the carrier",
+    "servico": "Kind of service of the carrier",
+    "cidade": "City of the carrier",
+    "dominio": "Column that the code belongs to",
+    "codigo": "Code",
+    "descricao": "Description of the code",
+    "icao_aeroporto": "ICAO code of the aerodrome",
+    "nome_aeroporto": "Registered name, or a label with the code",
+    "municipio_aeroporto": "Municipality of the aerodrome",
+    "uf_aeroporto": "State of the aerodrome",
+    "pais_aeroporto": "Brasil or Exterior",
+    "no_cadastro_anac": "Whether the aerodrome is registered",
+    "origem_cadastro": "Registry the carrier comes from (nacional or estrangeira)",
+    "uf_nome": "State of the aerodrome",
+    "uf_servido_nome": "State that the aerodrome serves",
+    "latitude_dms": "Latitude in degrees, minutes and seconds",
+    "longitude_dms": "Longitude in degrees, minutes and seconds",
+    "altitude_m": "Altitude in metres",
+    "empresa_no_cadastro": "Whether the carrier is registered",
+    "origem_no_cadastro": "Whether the origin aerodrome is registered",
+    "destino_no_cadastro": "Whether the destination aerodrome is registered",
+    "nome_aeroporto_origem": "Name of the origin aerodrome, or a label with its code",
+    "municipio_origem": "Municipality of the origin aerodrome",
+    "uf_origem": "State of the origin aerodrome",
+    "pais_origem": "Brasil or Exterior",
+    "nome_aeroporto_destino": "Name of the destination aerodrome, or a label with its code",
+    "municipio_destino": "Municipality of the destination aerodrome",
+    "uf_destino": "State of the destination aerodrome",
+    "pais_destino": "Brasil or Exterior",
+    "rota_municipios": "Route as ORIGIN - DESTINATION municipalities",
 }
 
 # One-line description of each flight table, recorded as its table comment.
@@ -332,15 +382,15 @@ def refresh_flight_layers(
     """
     vra_b = _publish(spark, I.ingest_flight_files(spark, flights_manifest), lake_root, "bronze.vra", FLIGHT_COMMENTS)
     run_at = F.lit(clock).cast("timestamp") if clock else vra_b.agg(F.max("_ingerido_em")).scalar()
-    aer_b = _publish(spark, I.ingest_airport_registry(spark, airports_manifest), lake_root, "bronze.aerodromos")
-    nat_b = _publish(spark, I.ingest_carrier_registry(spark, national_manifest), lake_root, "bronze.empresas_nacionais")
-    fgn_b = _publish(spark, I.ingest_carrier_registry(spark, foreign_manifest), lake_root, "bronze.empresas_estrangeiras")
+    aer_b = _publish(spark, I.ingest_airport_registry(spark, airports_manifest), lake_root, "bronze.aerodromos", FLIGHT_COMMENTS)
+    nat_b = _publish(spark, I.ingest_carrier_registry(spark, national_manifest), lake_root, "bronze.empresas_nacionais", FLIGHT_COMMENTS)
+    fgn_b = _publish(spark, I.ingest_carrier_registry(spark, foreign_manifest), lake_root, "bronze.empresas_estrangeiras", FLIGHT_COMMENTS)
 
     vra = _publish(spark, FL.silver_flights(vra_b, run_at), lake_root, "silver.vra", FLIGHT_COMMENTS)
-    empresas = _publish(spark, FL.unify_carriers(nat_b, fgn_b), lake_root, "silver.empresas")
-    aeroportos = _publish(spark, FL.type_airports(aer_b), lake_root, "silver.aeroportos")
+    empresas = _publish(spark, FL.unify_carriers(nat_b, fgn_b), lake_root, "silver.empresas", FLIGHT_COMMENTS)
+    aeroportos = _publish(spark, FL.type_airports(aer_b), lake_root, "silver.aeroportos", FLIGHT_COMMENTS)
     codigos = _publish(
-        spark, codes.select("dominio", "codigo", "descricao", run_at.alias("_transformado_em")), lake_root, "silver.codigos"
+        spark, codes.select("dominio", "codigo", "descricao", run_at.alias("_transformado_em")), lake_root, "silver.codigos", FLIGHT_COMMENTS
     )
 
     registry = aeroportos.select("icao", "nome", "municipio", F.col("uf_nome").alias("uf"))
@@ -348,7 +398,7 @@ def refresh_flight_layers(
     W.refresh_table(K.audit(flagged).withColumn("_medido_em", run_at), f"{lake_root.rstrip('/')}/_catalog/contract_audit")
     _publish(spark, K.quarantine(flagged, run_at), lake_root, "silver.vra_quarentena", FLIGHT_COMMENTS)
 
-    _publish(spark, M.airport_dimension(vra, registry, run_at), lake_root, "gold.dim_aeroporto")
+    _publish(spark, M.airport_dimension(vra, registry, run_at), lake_root, "gold.dim_aeroporto", FLIGHT_COMMENTS)
     fato = _publish(spark, M.flight_fact(vra, empresas, codigos, run_at), lake_root, "gold.fato_voos", FLIGHT_COMMENTS)
     _publish(spark, M.wide_table(fato, registry), lake_root, "gold.obt_voos", FLIGHT_COMMENTS)
     _catalog_tables(spark, lake_root, catalog, run_at)

@@ -3,14 +3,14 @@
 A load manifest is a small DataFrame with one row per landed file:
 ``path`` (as Spark lists it), ``source_file`` (the name to record),
 ``ingested_at`` (load time) and ``run_id``. It is bounded by the number of
-files in a load, so it is broadcast into the line scan.
+files in a load.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MANIFEST_SCHEMA = "path string, source_file string, ingested_at timestamp, run_id string"
@@ -57,16 +57,25 @@ def manifest_paths(manifest: DataFrame) -> list[str]:
     return [r["path"] for r in manifest.select("path").distinct().collect()]
 
 
+def same_spelling(path: Column) -> Column:
+    """A path with one slash after its scheme; a bare path is a local file."""
+    return F.regexp_replace(F.regexp_replace(path, "^/+", "file:/"), "^([A-Za-z][A-Za-z0-9+.-]*):/+", "$1:/")
+
+
 def lines_with_manifest(spark: SparkSession, manifest: DataFrame, encoding: str = "UTF-8") -> DataFrame:
-    """Lines of every manifest file with its recorded name, load time and run."""
-    lines = scan_lines(spark, manifest_paths(manifest), encoding)
+    """Lines of every manifest file with its recorded name, load time and run.
+    A line of a file that the manifest does not list is an error."""
+    # Numbered in the scan: consecutive within a split of a file.
+    lines = scan_lines(spark, manifest_paths(manifest), encoding).withColumn("_line", F.monotonically_increasing_id())
     m = manifest.select(
-        F.col("path").alias("_path"),
+        same_spelling(F.col("path")).alias("_listed"),
         F.col("source_file").alias("_source_file"),
         F.col("ingested_at").alias("_ingested_at"),
         F.col("run_id").alias("_dag_run_id"),
     )
-    return lines.join(F.broadcast(m), "_path")
+    found = lines.join(m, same_spelling(F.col("_path")) == F.col("_listed"), "left")
+    unknown = F.raise_error(F.concat(F.lit("no manifest row for "), F.col("_path"))).cast("string")
+    return found.withColumn("_source_file", F.when(F.col("_listed").isNull(), unknown).otherwise(F.col("_source_file"))).drop("_listed")
 
 
 def file_name(path_col: str = "_source_file"):

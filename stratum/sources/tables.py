@@ -7,7 +7,6 @@ the columns a job needs, so the Parquet scan prunes the rest.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 QUOTE_LINES = "quote_lines"
 FLIGHT_RECORDS = "flight_records"
@@ -50,28 +49,7 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores when the scan yields fewer input
-    partitions than cores.
-
-    A Parquet split cannot be smaller than a row group, so a table stored as
-    a few large row groups would otherwise parse in a few tasks. With many
-    files (the normal case at scale) the scan already has enough partitions
-    and this is a no-op. Column pruning still applies below the exchange.
-
-    Rows are hash-partitioned on their position in the scan rather than
-    round-robin: round-robin sorts every input partition first (to stay
-    deterministic on retry), while a position is already stable when a split
-    is read again, and spreads copies of one row as evenly as distinct rows.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, F.monotonically_increasing_id())
-    return df
-
-
-def read_table(spark: SparkSession, tables_dir: str, name: str, balanced: bool = False) -> DataFrame:
-    """A table of the folder; ``balanced`` spreads a thinly split scan."""
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A table of the folder."""
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    df = reader.parquet(table_path(tables_dir, name))
-    return spread(df) if balanced else df
+    return reader.parquet(table_path(tables_dir, name))

@@ -190,8 +190,9 @@ def test_flight_layer_refresh_documents_every_table(spark, scratch):
     again = {r["tabela"]: r["linhas"] for r in P.refresh_flight_layers(spark, fm, am, nm, gm, codes, lake).collect()}
     assert again == first
     assert spark.read.parquet(f"{lake}/_catalog/table_comments").count() == len(P.FLIGHT_TABLES)
-    fact_docs = spark.read.parquet(f"{lake}/_catalog/column_docs").filter("table_name = 'fato_voos'").collect()
-    assert fact_docs and all(r["comment"] for r in fact_docs)
+    docs = spark.read.parquet(f"{lake}/_catalog/column_docs").collect()
+    assert len({(r["table_schema"], r["table_name"]) for r in docs}) == len(P.FLIGHT_TABLES)
+    assert {(r["table_name"], r["column_name"]) for r in docs if not r["comment"]} == set()
     audit = spark.read.parquet(f"{lake}/_catalog/contract_audit").collect()
     assert len(audit) == 9 and all(r["aprovadas"] + r["reprovadas"] == 2 for r in audit)
 
@@ -222,3 +223,11 @@ def test_landed_raw_gate_counts_lines_across_splits(spark, scratch):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert got == [(58, "bad_type")]
+
+
+def test_every_line_below_the_header_is_data(spark, scratch):
+    body = 'Atualizado; em: 01/01/2025\n' + FLIGHT_HEADER + '\n"AAA"\n\n"Partida Real";"Número Voo";"0"\n"BBB";"2"'
+    p = _write(f"{scratch}/all", "voos_2025_03.csv", body.encode())
+    m = spark.createDataFrame([(f"file://{p}", "voos_2025_03.csv", dt.datetime(2025, 4, 8), "r")], L.MANIFEST_SCHEMA)
+    rows = I.ingest_flight_files(spark, m).collect()
+    assert sorted((r["icao_empresa"], r["numero_voo"]) for r in rows) == [("AAA", None), ("BBB", "2"), ("Partida Real", "Número Voo")]

@@ -42,14 +42,3 @@ def test_report_filters_on_delays_stay_above_the_dedupe(spark, sf_tables):
     # The only parsing is in the projection feeding the dedupe; no filter
     # repeats it.
     assert not filters
-
-
-def test_spread_only_acts_on_thin_scans(spark, scratch):
-    from stratum.sources.tables import spread
-
-    cores = spark.sparkContext.defaultParallelism
-    thin = spark.range(100).coalesce(1)
-    assert spread(thin).rdd.getNumPartitions() == cores
-    wide = spark.range(1000).repartition(cores * 2)
-    assert spread(wide) is wide
-    assert sorted(r[0] for r in spread(thin).collect()) == list(range(100))

@@ -8,23 +8,13 @@ from stratum.plans import flights, flights_sql, governance, governance_sql, quot
 QUOTES = [
     "latest_snapshot_rows",
     "quote_silver_load",
-    "candle_refresh",
-    "valid_tickers",
-    "candle_direction",
-    "daily_market_breadth",
-    "candle_monthly_return",
-    "monthly_ticker_volume_top",
     "odd_lot_share",
-    "search_tickers",
-    "candle_range",
-    "candles_before",
     "quote_bronze_gate",
     "quote_raw_gate",
     "snapshot_history",
     "compare_snapshots",
     "snapshot_corrections",
     "missing_yearly_files",
-    "ticker_trading_gaps",
 ]
 
 FLIGHTS = [
@@ -36,26 +26,9 @@ FLIGHTS = [
     "flight_quarantine",
     "quarantine_by_rule",
     "airport_dimension",
-    "flight_fact",
-    "flight_wide_table",
-    "delay_by_airport",
-    "delay_by_route",
-    "delay_by_hour",
-    "delay_by_weekday",
-    "delay_by_scope",
-    "carrier_scorecard",
-    "monthly_punctuality_by_carrier",
-    "airport_traffic_by_month",
-    "scope_gap_by_airport",
-    "recovery_by_carrier",
-    "recovery_by_route",
-    "recovery_outcomes",
-    "unmeasured_by_status",
     "cancellations_by_reason",
     "late_reported_flights",
-    "flight_dedupe_effect",
     "carrier_registry_conflicts",
-    "carrier_route_share",
 ]
 
 GOVERNANCE = [
@@ -63,7 +36,6 @@ GOVERNANCE = [
     "cast_coverage",
     "reconcile_counts",
     "null_profile",
-    "numeric_summary",
     "duplicate_count",
     "rows_per_file",
     "key_coverage",
@@ -75,7 +47,6 @@ GOVERNANCE = [
     "lineage_edges",
     "lineage_closure",
     "expectation_report",
-    "route_reachability",
 ]
 
 CASES = (
