@@ -74,4 +74,5 @@ def signatures(sets: list[np.ndarray], percent: int) -> list[np.ndarray]:
         if len(own):
             for i, signed in zip(own.tolist(), _signed_in_band([sets[i] for i in own], band, percent)):
                 found[i].append(signed)
-    return [np.concatenate(parts) for parts in found]
+    # 48 bits: a chance match is one more candidate to verify, no wrong link.
+    return [np.concatenate(parts) & np.uint64((1 << 48) - 1) for parts in found]
