@@ -115,31 +115,35 @@ def daily_candles(valid: DataFrame, run_id: Column, loaded_at: Column, carry: Se
     )
 
 
-def monthly_candles(daily: DataFrame) -> DataFrame:
+def monthly_candles(daily: DataFrame, run_id: Column | None = None) -> DataFrame:
     """Per ticker and calendar month: first open, highest high, lowest low,
-    last close, summed volume and the smallest market code; ``time`` is the
-    month's first day. Every aggregate combines partially before the shuffle."""
-    month = F.trunc("time", "month")
+    last close and summed volume; ``time`` is the month's first day. Candles
+    exist for the round-lot market only, so the market is a constant. Every
+    aggregate combines partially before the shuffle, in a hash table."""
     return (
-        daily.groupBy("ticker", month.alias("time"))
+        daily.groupBy("ticker", F.trunc("time", "month").alias("time"))
         .agg(
             F.min_by("open", "time").alias("open"),
             F.max("high").alias("high"),
             F.min("low").alias("low"),
             F.max_by("close", "time").alias("close"),
             F.sum("volume_total").cast(VOLUME_TYPE).alias("volume_total"),
-            F.min("tipo_mercado").alias("tipo_mercado"),
-            F.first("_ingested_at").alias("_ingested_at"),
-            F.first("_dag_run_id").alias("_dag_run_id"),
+            F.max("_ingested_at").alias("_ingested_at"),
         )
-        .withColumn("timeframe", F.lit(MONTHLY))
+        .withColumns({
+            "timeframe": F.lit(MONTHLY),
+            "tipo_mercado": F.lit(ROUND_LOT),
+            "_dag_run_id": (F.lit(None) if run_id is None else run_id).cast("string"),
+        })
         .select(*CANDLE_COLUMNS)
     )
 
 
-def all_candles(daily: DataFrame) -> DataFrame:
-    """Daily and monthly candles stacked."""
-    return daily.select(*CANDLE_COLUMNS).unionByName(monthly_candles(daily))
+def all_candles(daily: DataFrame, run_id: Column | None = None) -> DataFrame:
+    """Daily and monthly candles stacked. Both sides need the same quotes, so
+    the shuffle behind ``daily`` runs once and is read twice. A filter on the
+    ticker or timeframe reaches the quotes below it."""
+    return daily.select(*CANDLE_COLUMNS).unionByName(monthly_candles(daily, run_id))
 
 
 def candle_direction(daily: DataFrame) -> DataFrame:
@@ -199,19 +203,19 @@ def top_volume_per_month(monthly: DataFrame, k: int = 10) -> DataFrame:
 def odd_lot_share(silver: DataFrame) -> DataFrame:
     """Per round-lot ticker and month: round-lot volume, the odd-lot volume of
     the ticker's ``F`` series, and the odd-lot share in percent (4 places)."""
-    month = F.trunc(Q.date, "month").alias("mes")
-    lot = (
-        silver.filter(F.col(Q.market) == ROUND_LOT)
-        .groupBy(F.col(Q.ticker).alias("ticker"), month)
-        .agg(F.sum(Q.volume).cast(VOLUME_TYPE).alias("volume_lote"))
-    )
-    odd = (
-        silver.filter((F.col(Q.market) == ODD_LOT) & F.col(Q.ticker).endswith("F"))
-        .groupBy(F.expr(f"substring({Q.ticker}, 1, length({Q.ticker}) - 1)").alias("ticker"), month)
-        .agg(F.sum(Q.volume).cast(VOLUME_TYPE).alias("volume_fracionario"))
-    )
-    joined = lot.join(odd, ["ticker", "mes"], "left").withColumn(
-        "volume_fracionario", F.coalesce("volume_fracionario", F.lit(0).cast(VOLUME_TYPE))
+    lot = F.col(Q.market) == ROUND_LOT
+    odd = (F.col(Q.market) == ODD_LOT) & F.col(Q.ticker).endswith("F")
+    round_lot_ticker = F.when(lot, F.col(Q.ticker)).otherwise(F.expr(f"substring({Q.ticker}, 1, length({Q.ticker}) - 1)"))
+    none = F.lit(0).cast(VOLUME_TYPE)
+    joined = (
+        silver.filter(lot | odd)
+        .groupBy(round_lot_ticker.alias("ticker"), F.trunc(Q.date, "month").alias("mes"))
+        .agg(
+            F.count_if(lot).alias("_lots"),
+            F.sum(F.when(lot, F.col(Q.volume))).cast(VOLUME_TYPE).alias("volume_lote"),
+            F.coalesce(F.sum(F.when(odd, F.col(Q.volume))).cast(VOLUME_TYPE), none).alias("volume_fracionario"),
+        )
+        .filter("_lots > 0")
     )
     total = F.col("volume_lote") + F.col("volume_fracionario")
     return joined.select(
@@ -362,52 +366,3 @@ def trading_gaps(daily: DataFrame) -> DataFrame:
         (F.col("_b") - F.col("_a") + 1).cast("bigint").alias("dias_de_pregao"),
         (F.col("_b") - F.col("_a") + 1 - F.col("dias_com_candle")).cast("bigint").alias("dias_sem_candle"),
     )
-
-
-def candles_one_pass(valid: DataFrame, run_id: Column, loaded_at: Column) -> DataFrame:
-    """Daily and monthly candles from one aggregation over valid quotes.
-
-    Grouping sets emit each quote once per timeframe: by (file year, ticker,
-    day, market), which silver already makes unique, so the group is the
-    daily candle itself; and by (ticker, month), the monthly candle. The
-    quotes are read, and silver computed, once for both timeframes.
-    """
-    year = F.col("year") if "year" in valid.columns else F.lit(None).cast("int")
-    keyed = valid.select(
-        year.alias("year"),
-        F.trim(Q.ticker).alias("ticker"),
-        F.trunc(Q.date, "month").alias("_month"),
-        F.col(Q.date).alias("_day"),
-        F.col(Q.market).alias("_market"),
-        F.col(Q.open).alias("_o"),
-        F.col(Q.high).alias("_h"),
-        F.col(Q.low).alias("_l"),
-        F.col(Q.close).alias("_c"),
-        F.col(Q.volume).cast(VOLUME_TYPE).alias("_v"),
-        loaded_at.cast("timestamp").alias("_clock"),
-    )
-    sets = [["year", "ticker", "_month", "_day", "_market"], ["ticker", "_month"]]
-    g = keyed.groupingSets(sets, "year", "ticker", "_month", "_day", "_market").agg(
-        F.grouping("_day").alias("_monthly"),
-        F.min_by("_o", "_day").alias("open"),
-        F.max("_h").alias("high"),
-        F.min("_l").alias("low"),
-        F.max_by("_c", "_day").alias("close"),
-        F.sum("_v").cast(VOLUME_TYPE).alias("volume_total"),
-        F.min("_market").alias("_min_market"),
-        F.max("_clock").alias("_ingested_at"),
-    )
-    monthly = F.col("_monthly") == 1
-    return g.select(
-        "ticker",
-        F.when(monthly, F.lit(MONTHLY)).otherwise(F.lit(DAILY)).alias("timeframe"),
-        F.when(monthly, F.col("_month")).otherwise(F.col("_day")).alias("time"),
-        F.when(monthly, F.col("_min_market")).otherwise(F.col("_market")).alias("tipo_mercado"),
-        "open",
-        "high",
-        "low",
-        "close",
-        "volume_total",
-        "_ingested_at",
-        run_id.cast("string").alias("_dag_run_id"),
-    )

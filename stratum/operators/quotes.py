@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratum.functions.text import digits, field
-from stratum.operators.dedupe import keep_one_per_key
+from stratum.operators.dedupe import newest_snapshot
 
 # Record layout: (start, length), 1-based, in characters.
 TRADE_DATE = (3, 8)
@@ -74,6 +74,14 @@ class QuoteColumns:
 Q = QuoteColumns()
 
 
+def _amounts(content: Column) -> list[Column]:
+    """The four prices and the volume of a trade record."""
+    return [
+        _cents(content, place, True).alias(name)
+        for name, place in ((Q.open, OPEN), (Q.high, HIGH), (Q.low, LOW), (Q.close, CLOSE), (Q.volume, VOLUME))
+    ]
+
+
 def parse_trades(df: DataFrame, content: str = "content") -> DataFrame:
     """Strict typing of trade records.
 
@@ -87,11 +95,7 @@ def parse_trades(df: DataFrame, content: str = "content") -> DataFrame:
         _trade_date(c).alias(Q.date),
         F.trim(field(c, *TICKER)).alias(Q.ticker),
         field(c, *MARKET).alias(Q.market),
-        _cents(c, OPEN, True).alias(Q.open),
-        _cents(c, HIGH, True).alias(Q.high),
-        _cents(c, LOW, True).alias(Q.low),
-        _cents(c, CLOSE, True).alias(Q.close),
-        _cents(c, VOLUME, True).alias(Q.volume),
+        *_amounts(c),
     )
     readable = F.col(Q.date).isNotNull()
     for name in (Q.open, Q.high, Q.low, Q.close, Q.volume):
@@ -154,29 +158,18 @@ def silver_quotes(
     file, then line content.
     """
     parsed = parse_trades(snapshot_trades.withColumn("_bronze_source_file", bronze_file))
-    keys = ["year", Q.ticker, Q.date, Q.market]
     # Years holding an unreadable record: the filter keeps only failing
     # records and the distinct collapses them per year on the map side, so
     # this second pass over the snapshot shuffles a few rows at most.
     bad = parsed.filter(~F.col("_parsed")).select("year").distinct()
     good = parsed.join(F.broadcast(bad), parsed["year"].eqNullSafe(bad["year"]), "left_anti")
-    kept = keep_one_per_key(
-        good.select(
-            *keys,
-            Q.open,
-            Q.high,
-            Q.low,
-            Q.close,
-            Q.volume,
-            "_ingested_at",
-            "_source_file",
-            "content",
-            "_bronze_source_file",
-        ),
-        keys=keys,
-        order=[F.col("_ingested_at"), F.col("_source_file"), F.col("content")],
-        largest=True,
+    # Only the line itself crosses the shuffle; its amounts are read afterwards.
+    kept = (
+        good.groupBy("year", Q.ticker, Q.date, Q.market)
+        .agg(F.max(F.struct("_ingested_at", "_source_file", "content", "_bronze_source_file")).alias("_line"))
+        .select("year", Q.ticker, Q.date, Q.market, "_line.*")
     )
+    kept = kept.select("*", *_amounts(F.col("content")))
     return kept.select(
         "year",
         Q.date,
@@ -196,6 +189,23 @@ def silver_quotes(
     )
 
 
+def deciding_lines(lines: DataFrame) -> DataFrame:
+    """The lines of each year's newest snapshot that decide its silver quotes.
+
+    ``silver_quotes`` gives the same rows for them as for all ``lines``, also
+    after further lines have joined them. Per quote the winning readable and
+    the winning unreadable record stay, and one line for all headers and
+    trailers, so that the snapshot's label is kept.
+    """
+    newest = newest_snapshot(lines)
+    trade = F.col("content").startswith(TRADE_TYPE)
+    names = (Q.ticker, Q.date, Q.market, "_parsed")
+    keys = [F.when(trade, F.col(name)).alias(f"_{name}") for name in names]
+    columns = ["_ingested_at", "_source_file", "content", *[c for c in lines.columns if c not in ("year", "_ingested_at", "_source_file", "content")]]
+    kept = parse_trades(newest).groupBy("year", *keys).agg(F.max(F.struct(*columns)).alias("_line"))
+    return kept.select("year", "_line.*").select(*lines.columns)
+
+
 def bronze_gate_counts(snapshot_trades: DataFrame, years: DataFrame) -> DataFrame:
     """Per year: trades and the violation counts of the bronze gate.
 

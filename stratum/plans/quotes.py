@@ -117,7 +117,7 @@ def candles_from_silver(
     if chosen and check_prefixes and valid.limit(1).count() == 0:
         raise ValueError(f"no valid quote matches the prefixes {chosen}")
     clock = loaded_at if loaded_at is not None else F.col("_ingested_at")
-    return C.candles_one_pass(valid, F.lit(run_id), clock)
+    return C.all_candles(C.daily_candles(valid, F.lit(run_id), clock), F.lit(run_id))
 
 
 def candle_refresh(

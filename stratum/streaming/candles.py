@@ -1,21 +1,19 @@
 """Candles kept current as quote lines arrive, in any order.
 
-Each micro-batch (``foreachBatch``):
+For every file year the stream keeps the lines that decide its quotes: one per
+quote of the newest snapshot. Each micro-batch (``foreachBatch``):
 
-1. lands its lines under ``bronze/_batch=<id>/year=<Y>`` (rewritten whole if
-   the batch is replayed after a restart);
-2. recomputes the daily candles of the file years it touched from every line
-   landed for those years, applying the newest-snapshot rule, the
-   latest-row rule and the per-year parse check, so an older snapshot or an
+1. merges its lines into the kept lines of the years it touches and writes them
+   as a new version ``lines/year=<Y>/version=<id>``, so an older snapshot or an
    older repeat arriving late cannot override a newer one;
-3. writes them as a new version ``daily/year=<Y>/version=<id>`` and records
-   the version of every touched year (a year that no longer yields candles
-   gets an empty version).
-
-The candle table is read as each year's newest version of daily candles plus
-the monthly candles aggregated from them: an upsert by (ticker, timeframe,
-time) resolved on read, without deleting earlier versions while the stream
-runs. Work per batch grows with the touched years, not with the history.
+2. writes those years' daily candles as ``daily/year=<Y>/version=<id>`` and
+   records the version of every touched year (a year that no longer yields
+   candles gets an empty version).
+
+A batch that is replayed after a restart starts from the versions before it and
+writes the same ones again. The candle table is read as each year's newest
+version of daily candles plus the monthly candles aggregated from them. Lines
+that were superseded are never read again, however often a year is loaded.
 """
 
 from __future__ import annotations
@@ -26,38 +24,59 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stratum.operators import candles as C
 from stratum.operators import quotes as QU
-from stratum.operators.dedupe import newest_snapshot
 from stratum.streaming.sources import QUOTE_BRONZE_SCHEMA, quote_stream
 
 CANDLE_OUTPUT = ["ticker", "timeframe", "time", "tipo_mercado", "open", "high", "low", "close", "volume_total"]
 
 
-def _landed(spark: SparkSession, state_dir: str) -> DataFrame:
-    root = f"{state_dir}/bronze"
-    schema = QUOTE_BRONZE_SCHEMA.replace("year int, ", "") + ", _batch bigint, year int"
-    return spark.read.option("basePath", root).schema(schema).parquet(root)
+def _kept_lines(spark: SparkSession, state_dir: str, years: list[int], before: int) -> DataFrame | None:
+    """The kept lines of ``years`` from their newest versions below ``before``."""
+    if before == 0:
+        return None
+    versions = (
+        spark.read.schema("year int, version bigint, _batch bigint").parquet(f"{state_dir}/versions")
+        .filter((F.col("version") < before) & F.col("year").isin(*years))
+        .groupBy("year")
+        .agg(F.max("version").alias("version"))
+        .collect()
+    )
+    # Named folders: superseded versions are not even listed.
+    paths = [f"{state_dir}/lines/year={r['year']}/version={r['version']}" for r in versions]
+    if not paths:
+        return None
+    return spark.read.option("basePath", f"{state_dir}/lines").schema(f"{QUOTE_BRONZE_SCHEMA}, version bigint").parquet(*paths).drop("version")
 
 
-def refresh_years(spark: SparkSession, state_dir: str, years: list[int], version: int) -> None:
-    """Rebuild the daily candles of ``years`` from all their landed lines and
-    record them as ``version``."""
-    landed = _landed(spark, state_dir).filter(F.col("year").isin(*years)).drop("_batch")
-    silver = QU.silver_quotes(QU.trade_records(newest_snapshot(landed)), F.lit("stream"), F.lit(None), F.lit(None))
-    daily = C.daily_candles(C.valid_quotes(silver), F.lit("stream"), F.lit(None), carry=["year"])
+def _write_version(df: DataFrame, version: int, path: str) -> None:
     (
-        daily.select("year", *CANDLE_OUTPUT)
-        .withColumn("version", F.lit(version).cast("bigint"))
-        .repartition("year", "ticker")
+        df.withColumn("version", F.lit(version).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year", "version")
-        .parquet(f"{state_dir}/daily")
-    )
-    spark.createDataFrame([(y, version) for y in years], "year int, version bigint").write.mode("overwrite").parquet(
-        f"{state_dir}/versions/_batch={version}"
+        .parquet(path)
     )
 
 
+def _record_versions(spark: SparkSession, state_dir: str, years: list[int], version: int) -> None:
+    rows = spark.createDataFrame([(y, version) for y in years], "year int, version bigint")
+    rows.write.mode("overwrite").parquet(f"{state_dir}/versions/_batch={version}")
+
+
+def merge_lines(lines: DataFrame, state_dir: str, years: list[int], version: int) -> None:
+    """Merge new ``lines`` of ``years`` into the kept ones, rebuild the years'
+    daily candles and record both as ``version``."""
+    spark = lines.sparkSession
+    new = lines.filter(F.col("year").isin(*years))
+    kept = _kept_lines(spark, state_dir, years, version)
+    _write_version(QU.deciding_lines(new if kept is None else new.unionByName(kept)), version, f"{state_dir}/lines")
+    paths = [f"{state_dir}/lines/year={y}/version={version}" for y in years]
+    merged = spark.read.option("basePath", f"{state_dir}/lines").schema(f"{QUOTE_BRONZE_SCHEMA}, version bigint").parquet(*paths)
+    silver = QU.silver_quotes(QU.trade_records(merged), F.lit("stream"), F.lit(None), F.lit(None))
+    daily = C.daily_candles(C.valid_quotes(silver), F.lit("stream"), F.lit(None), carry=["year"])
+    _write_version(daily.select("year", *CANDLE_OUTPUT).repartition("year", "ticker"), version, f"{state_dir}/daily")
+    _record_versions(spark, state_dir, years, version)
+
+
 def start_candle_stream(
     spark: SparkSession,
     source_dir: str,
@@ -67,11 +86,12 @@ def start_candle_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy("year").parquet(f"{state_dir}/bronze/_batch={batch_id}")
         # File years of one batch: a handful of values.
         years = [r["year"] for r in batch.select("year").distinct().collect() if r["year"] is not None]
         if years:
-            refresh_years(spark, state_dir, years, batch_id)
+            merge_lines(batch, state_dir, years, batch_id)
+        else:
+            _record_versions(spark, state_dir, [], batch_id)
 
     lines = quote_stream(spark, source_dir, max_files_per_trigger)
     writer = lines.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint_dir)

@@ -13,7 +13,6 @@ readers take the newest committed one.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,6 +22,9 @@ from stratum.operators import flights as FL
 from stratum.operators import modeling as M
 from stratum.streaming.sources import flight_stream
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def carrier_names(carriers: DataFrame) -> DataFrame:
     """One preferred name per usable carrier code (a static lookup)."""
@@ -65,7 +67,15 @@ def start_punctuality_stream(
 
     writer = agg.writeStream.outputMode("complete").foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    # Repeats may arrive at any time, so every identity stays in the state: on
+    # the executors' disks, not in their heaps. A query keeps the store that
+    # was set when it started; the session's own setting is put back.
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
 
 
 def read_punctuality(spark: SparkSession, sink_dir: str) -> DataFrame:

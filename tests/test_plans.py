@@ -42,3 +42,14 @@ def test_report_filters_on_delays_stay_above_the_dedupe(spark, sf_tables):
     # The only parsing is in the projection feeding the dedupe; no filter
     # repeats it.
     assert not filters
+
+
+def test_a_chart_reads_one_ticker_below_the_dedupe(spark, sf_tables):
+    text = _formatted(quotes.candle_range(spark, sf_tables, ticker="PETR4"))
+    # Only below the dedupe does a condition see the raw line.
+    assert any("PETR4" in line and "content" in line for line in text.splitlines() if line.startswith("Condition"))
+
+
+def test_odd_lot_share_dedupes_quotes_once(spark, sf_tables):
+    text = _formatted(quotes.odd_lot_share(spark, sf_tables))
+    assert text.split("\n\n")[0].count("hashpartitioning") <= 1 and "SortMergeJoin" not in text

@@ -68,3 +68,15 @@ def test_candle_stream_restart_and_late_old_snapshot(spark, sf_tables, scratch):
     got = SC.read_candles(spark, state)
     want = quotes.candle_refresh(spark, sf_tables)
     _same(got, want, SC.CANDLE_OUTPUT)
+
+
+def test_a_later_batch_reads_only_the_deciding_lines(spark, sf_tables, scratch):
+    q = read_table(spark, sf_tables, "quote_lines").filter("year is not null")
+    year = q.agg(F.max("year")).first()[0]
+    lines = q.filter(F.col("year") == year)
+    # Every line arrives three times, from files of different names.
+    for batch in range(3):
+        SC.merge_lines(lines.withColumn("_source_file", F.concat("_source_file", F.lit(f"-{batch}"))), scratch, [year], batch)
+    kept = SC._kept_lines(spark, scratch, [year], 3)
+    assert kept.count() <= lines.select("content").distinct().count()
+    assert all("version=2" in path for path in kept.inputFiles())
