@@ -366,3 +366,46 @@ def trading_gaps(daily: DataFrame) -> DataFrame:
         (F.col("_b") - F.col("_a") + 1).cast("bigint").alias("dias_de_pregao"),
         (F.col("_b") - F.col("_a") + 1 - F.col("dias_com_candle")).cast("bigint").alias("dias_sem_candle"),
     )
+
+
+def volume_spikes(daily: DataFrame, window: int = 20, multiple: int = 5) -> DataFrame:
+    """Daily candles whose volume exceeds ``multiple`` times the mean volume of
+    the ticker's ``window`` candles before it. Candles with fewer before them
+    are not judged. Sums are compared, so no rounding decides."""
+    before = Window.partitionBy("ticker").orderBy("time").rowsBetween(-window, -1)
+    judged = daily.select(
+        "ticker", "time", "close", "volume_total",
+        F.sum("volume_total").over(before).alias("_sum"), F.count("volume_total").over(before).alias("_n"),
+    ).filter((F.col("_n") == window) & (F.col("volume_total") * window > F.col("_sum") * multiple))
+    baseline = F.col("_sum").cast("double") / window
+    return judged.select(
+        "ticker", "time", "close", "volume_total",
+        baseline.alias("baseline_volume"),
+        F.when(F.col("_sum") != 0, F.col("volume_total").cast("double") / baseline).alias("ratio"),
+    )
+
+
+def risk_profile(daily: DataFrame) -> DataFrame:
+    """Per ticker: volatility of its daily returns, their sensitivity to the
+    market's mean return of the day (beta), and its deepest fall from a peak.
+
+    The windows are per ticker, whose candles the calendar bounds; the market
+    is one row per trading day.
+    """
+    by_time = Window.partitionBy("ticker").orderBy("time")
+    close = F.col("close").cast("double")
+    moves = daily.select(
+        "ticker", "time",
+        (close / F.lag(close).over(by_time) - 1).alias("_return"),
+        (1 - close / F.max(close).over(by_time)).alias("_fall"),
+    )
+    market = moves.groupBy("time").agg(F.avg("_return").alias("_market"))
+    # A first candle has no return and takes no part in the market's variance.
+    own_days = F.when(F.col("_return").isNotNull(), F.col("_market"))
+    spread = F.var_samp(own_days)
+    return moves.join(market, "time").groupBy("ticker").agg(
+        F.count("*").alias("candles"),
+        F.stddev_samp("_return").alias("volatility"),
+        F.when(spread > 0, F.try_divide(F.covar_samp("_return", own_days), spread)).alias("beta"),
+        F.max("_fall").alias("max_drawdown"),
+    )

@@ -228,3 +228,92 @@ def carrier_route_share(wide: DataFrame) -> DataFrame:
         F.col("voos_rota").cast("bigint"),
         rounded_percent(F.col("voos"), F.col("voos_rota")).alias("pct_rota"),
     )
+
+
+DELAY_FACTORS = ("hora_partida_prevista", "codigo_tipo_linha", "dia_semana", "icao_origem", "icao_empresa")
+
+
+def delay_factor_strength(fact: DataFrame) -> DataFrame:
+    """How much of the variance in departure delay each factor explains, plain
+    and adjusted for the number of its groups.
+
+    Flights are combined per set of factor values first, so only those sums
+    are repeated for each factor."""
+    delay = F.col("atraso_partida_min").cast("decimal(38,0)")
+    sums = fact.filter("atraso_partida_min is not null").groupBy(*DELAY_FACTORS).agg(
+        F.count("*").alias("n"), F.sum(delay).alias("s"), F.sum(delay * delay).alias("q")
+    )
+    each = F.array(*[F.struct(F.lit(f).alias("fator"), F.col(f).cast("string").alias("valor")) for f in DELAY_FACTORS])
+    groups = (
+        sums.select(F.inline(each), "n", "s", "q")
+        .groupBy("fator", "valor")
+        .agg(F.sum("n").alias("n"), F.sum("s").cast("double").alias("s"), F.sum("q").cast("double").alias("q"))
+    )
+    whole = groups.groupBy("fator").agg(F.sum("n").alias("voos"), F.count("*").alias("grupos"), (F.sum("s") / F.sum("n")).alias("_mean"))
+    # Squared distances to the overall mean: within a group, and of its mean.
+    apart = F.col("s") / F.col("n") - F.col("_mean")
+    inside = F.col("q") - F.col("s") * F.col("s") / F.col("n")
+    parts = groups.join(whole, "fator").groupBy("fator", "voos", "grupos").agg(
+        F.sum(F.col("n") * apart * apart).alias("_between"), F.sum(inside).alias("_within")
+    )
+    explained = F.try_divide(F.col("_between"), F.col("_between") + F.col("_within"))
+    left = F.try_divide((F.col("voos") - 1).cast("double"), F.col("voos") - F.col("grupos"))
+    return parts.select(
+        "fator", "voos", "grupos", (100 * explained).alias("pct_explicado"), (100 * (1 - (1 - explained) * left)).alias("pct_ajustado")
+    )
+
+
+def evening_delay_inheritance(wide: DataFrame, min_days: int = 10) -> DataFrame:
+    """Per Brazilian airport: the evening minutes of departure delay that come
+    with one more minute in the morning, over days with flights in both."""
+    delay, hour = F.col("atraso_partida_min"), F.col("hora_partida_prevista")
+    days = (
+        wide.filter((F.col("pais_origem") == "Brasil") & delay.isNotNull() & F.col("partida_prevista").isNotNull())
+        .groupBy("icao_origem", F.to_date("partida_prevista").alias("_day"))
+        .agg(F.avg(F.when(hour < 12, delay)).alias("m"), F.avg(F.when(hour >= 18, delay)).alias("e"))
+        .filter("m is not null and e is not null")
+    )
+    varies = {c: F.min(c) < F.max(c) for c in ("m", "e")}
+    return days.groupBy("icao_origem").agg(
+        F.count("*").alias("dias"),
+        F.avg("m").alias("atraso_manha"),
+        F.avg("e").alias("atraso_noite"),
+        F.when(varies["m"], F.try_divide(F.covar_pop("m", "e"), F.var_pop("m"))).alias("minutos_herdados"),
+        F.when(varies["m"] & varies["e"], F.corr("m", "e")).alias("correlacao"),
+    ).filter(F.col("dias") >= min_days)
+
+
+def missed_connections(
+    fact: DataFrame, min_wait: int = 45, max_wait: int = 180, min_transfer: int = 30
+) -> DataFrame:
+    """Per airport and carrier: connections between two of its flights, planned
+    ``min_wait`` to ``max_wait`` minutes apart, and those missed because less
+    than ``min_transfer`` minutes were left.
+
+    Flights meet within slots of time as long as the span of waits, so a hub's
+    flights are never all paired with each other."""
+    times = ("partida_prevista", "partida_real", "chegada_prevista", "chegada_real")
+    flown = fact.filter("voo_realizado and not atraso_fora_de_faixa and icao_empresa is not null")
+    flown = flown.filter(" and ".join(f"{t} is not null" for t in times))
+
+    def micros(name: str) -> Column:
+        return F.unix_micros(F.col(name).cast("timestamp"))
+
+    minute = 60_000_000
+    slot = max(max_wait - min_wait, 1) * minute
+    first = flown.filter("icao_destino is not null").select(
+        "icao_empresa", F.col("icao_destino").alias("icao_aeroporto"), F.col("icao_origem").alias("_from"),
+        micros("chegada_prevista").alias("_due"), micros("chegada_real").alias("_in"),
+    )
+    reach = F.sequence(F.floor((F.col("_due") + min_wait * minute) / slot), F.floor((F.col("_due") + max_wait * minute) / slot))
+    second = flown.filter("icao_origem is not null and icao_destino is not null").select(
+        "icao_empresa", F.col("icao_origem").alias("icao_aeroporto"), F.col("icao_destino").alias("_to"),
+        micros("partida_prevista").alias("_leaves"), micros("partida_real").alias("_out"),
+    ).withColumn("_slot", F.floor(F.col("_leaves") / slot))
+    wait = F.col("_leaves") - F.col("_due")
+    pairs = first.filter("_from is not null").withColumn("_slot", F.explode(reach)).join(second, ["icao_empresa", "icao_aeroporto", "_slot"]).filter(
+        wait.between(min_wait * minute, max_wait * minute) & (F.col("_to") != F.col("_from"))
+    )
+    return pairs.groupBy("icao_aeroporto", "icao_empresa").agg(
+        F.count("*").alias("conexoes"), F.count_if(F.col("_out") - F.col("_in") < min_transfer * minute).alias("perdidas")
+    ).withColumn("pct_perdidas", rounded_percent("perdidas", "conexoes"))

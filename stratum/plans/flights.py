@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 from stratum.operators import contract as K
 from stratum.operators import flights as FL
 from stratum.operators import modeling as M
+from stratum.operators import reloads as RL
 from stratum.operators import reports as R
 from stratum.sources.tables import (
     AIRPORT_REGISTRY,
     FLIGHT_CODES,
     FLIGHT_RECORDS,
+    FLIGHT_RELOADS,
     FOREIGN_CARRIERS,
     NATIONAL_CARRIERS,
     read_table,
@@ -261,3 +263,36 @@ def delay_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def carrier_route_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each carrier's share of the flights on every route it flies."""
     return R.carrier_route_share(wide(spark, tables_dir))
+
+
+def all_loads(spark: SparkSession, tables_dir: str, clock: dt.datetime | None = None) -> DataFrame:
+    """The typed flights of the first loads and of every later reload."""
+    rows = bronze_flights(spark, tables_dir).unionByName(read_table(spark, tables_dir, FLIGHT_RELOADS))
+    return FL.silver_flights(rows, run_clock(rows, clock))
+
+
+def flight_reload_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver flights with later loads merged in: the newest load of each
+    flight wins."""
+    return RL.newest_loads(all_loads(spark, tables_dir))
+
+
+def flight_reload_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Times and statuses that a later load of a monthly file changed."""
+    return RL.reload_changes(all_loads(spark, tables_dir))
+
+
+def delay_factor_strength(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of the variation in departure delay each factor explains."""
+    return R.delay_factor_strength(fact(spark, tables_dir))
+
+
+def evening_delay_inheritance(spark: SparkSession, tables_dir: str, min_days: int = 10) -> DataFrame:
+    """How much of the evening's delay each Brazilian airport inherits from
+    its morning."""
+    return R.evening_delay_inheritance(wide(spark, tables_dir), min_days)
+
+
+def missed_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connections per airport and carrier, and those that delays broke."""
+    return R.missed_connections(fact(spark, tables_dir))

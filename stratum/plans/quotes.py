@@ -425,3 +425,14 @@ def missing_yearly_files(
 def ticker_trading_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trading days each ticker missed between its first and last candle."""
     return C.trading_gaps(_daily(spark, tables_dir))
+
+
+def quote_volume_spikes(spark: SparkSession, tables_dir: str, window: int = 20, multiple: int = 5) -> DataFrame:
+    """Daily candles with far more volume than the ticker's candles before, a
+    sign of data errors and of events."""
+    return C.volume_spikes(_daily(spark, tables_dir), window, multiple)
+
+
+def ticker_risk_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volatility, beta and deepest fall of every ticker."""
+    return C.risk_profile(_daily(spark, tables_dir))

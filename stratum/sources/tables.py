@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 QUOTE_LINES = "quote_lines"
 FLIGHT_RECORDS = "flight_records"
+FLIGHT_RELOADS = "flight_reloads"
 AIRPORT_REGISTRY = "airport_registry"
 NATIONAL_CARRIERS = "national_carriers"
 FOREIGN_CARRIERS = "foreign_carriers"
@@ -43,6 +44,7 @@ SCHEMAS = {
     LINEAGE_EVENTS: "source_table_full_name STRING, target_table_full_name STRING, event_date DATE, event_time TIMESTAMP, "
     "entity_type STRING",
 }
+SCHEMAS[FLIGHT_RELOADS] = SCHEMAS[FLIGHT_RECORDS]
 
 
 def table_path(tables_dir: str, name: str) -> str:
