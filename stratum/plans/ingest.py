@@ -52,15 +52,14 @@ def file_manifest(spark: SparkSession, manifest: DataFrame) -> DataFrame:
         spark.read.format("binaryFile")
         .load(paths)
         .select(
-            F.col("path").alias("_bpath"),
             F.col("length").alias("bytes"),
             F.substring(F.sha2(F.col("content"), 256), 1, 16).alias("sha256_16"),
-            F.col("_metadata.file_path").alias("_path"),
+            L.same_spelling(F.col("_metadata.file_path")).alias("_path"),
         )
     )
-    lines = L.scan_lines(spark, paths).groupBy("_path").agg(F.count(F.lit(1)).alias("lines"))
+    lines = L.scan_lines(spark, paths).groupBy(L.same_spelling(F.col("_path")).alias("_path")).agg(F.count(F.lit(1)).alias("lines"))
     m = manifest.select(
-        F.col("path").alias("_path"),
+        L.same_spelling(F.col("path")).alias("_path"),
         F.col("source_file").alias("source_file"),
         F.date_format("ingested_at", "yyyy-MM-dd_HH-mm-ss").alias("ingested_date"),
         F.col("ingested_at").alias("modified"),

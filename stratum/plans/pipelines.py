@@ -42,13 +42,15 @@ def landed_raw_gate(spark: SparkSession, manifest: DataFrame, years: tuple[int,
     """Years of the range failing the raw gate over landed files: a file with
     a failing line, an empty file, or no file at all."""
     year_of = F.regexp_extract(L.file_name("source_file"), r"COTAHIST_A(\d{4})", 1).try_cast("int")
-    files = manifest.select("path", year_of.alias("year")).filter(F.col("year").between(*years))
+    path = L.same_spelling(F.col("path")).alias("path")
+    files = manifest.select(path, year_of.alias("year")).filter(F.col("year").between(*years))
     # The text source keeps each line's raw bytes, so byte widths are exact
     # even for bytes that are not UTF-8, and blank lines are kept.
     lines = L.scan_lines(spark, L.manifest_paths(manifest)) if files.limit(1).count() else None
     all_years = spark.range(years[0], years[1] + 1).select(F.col("id").cast("int").alias("year"))
     if lines is None:
         return all_years
+    lines = lines.withColumn("_path", L.same_spelling(F.col("_path")))
     bad_lines = (
         lines.join(F.broadcast(files.withColumnRenamed("path", "_path")), "_path")
         .filter(QP.raw_line_violation(F.col("content")).isNotNull())
@@ -62,7 +64,7 @@ def landed_raw_gate(spark: SparkSession, manifest: DataFrame, years: tuple[int,
 
 def landed_raw_violations(spark: SparkSession, manifest: DataFrame) -> DataFrame:
     """First failing line of every landed file with one, by file and 1-based
-    line number, plus its violation.
+    line number, plus its violation and its length without a trailing CR.
 
     The text source gives no line numbers, so they are rebuilt: rows keep
     their order within a split, and an increasing id numbers them there; the
@@ -70,7 +72,9 @@ def landed_raw_violations(spark: SparkSession, manifest: DataFrame) -> DataFrame
     splits (a prefix sum over a file's splits, a handful of rows per file).
     The counting pass runs only for files that have a failing line.
     """
-    lines = L.scan_lines(spark, L.manifest_paths(manifest)).withColumn("_id", F.monotonically_increasing_id())
+    lines = L.scan_lines(spark, L.manifest_paths(manifest)).withColumns(
+        {"_id": F.monotonically_increasing_id(), "_path": L.same_spelling(F.col("_path"))}
+    )
     bad = lines.withColumn("v", QP.raw_line_violation(F.col("content"))).filter(F.col("v").isNotNull())
     failing_files = bad.select("_path").distinct()
     splits = (
@@ -80,20 +84,40 @@ def landed_raw_violations(spark: SparkSession, manifest: DataFrame) -> DataFrame
     )
     before = F.sum("_n").over(Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1))
     offsets = splits.select("_path", "_block", "_first_id", F.coalesce(before, F.lit(0)).alias("_before"))
+    width = F.octet_length("content") - F.col("content").endswith("\r").cast("int")
     numbered = bad.join(offsets, ["_path", "_block"]).select(
-        "_path", (F.col("_before") + F.col("_id") - F.col("_first_id") + 1).alias("line_no"), "v"
+        "_path", (F.col("_before") + F.col("_id") - F.col("_first_id") + 1).alias("line_no"), "v", width.alias("bytes")
     )
-    first = numbered.groupBy("_path").agg(F.min(F.struct("line_no", "v")).alias("f"))
-    m = manifest.select(F.col("path").alias("_path"), "source_file", "ingested_at")
+    first = numbered.groupBy("_path").agg(F.min(F.struct("line_no", "v", "bytes")).alias("f"))
+    m = manifest.select(L.same_spelling(F.col("path")).alias("_path"), "source_file", "ingested_at")
     return first.join(m, "_path").select(
         F.regexp_extract(L.file_name("source_file"), r"COTAHIST_A(\d{4})", 1).try_cast("int").alias("year"),
         "source_file",
         F.date_format("ingested_at", "yyyy-MM-dd_HH-mm-ss").alias("ingested_date"),
         F.col("f.line_no").cast("bigint").alias("line_no"),
         F.col("f.v").alias("violation"),
+        F.col("f.bytes").cast("bigint").alias("bytes"),
     )
 
 
+def landed_raw_report(spark: SparkSession, manifest: DataFrame, years: tuple[int, int]) -> DataFrame:
+    """Why years of landed quote files fail the raw gate: each file's first
+    failing line, files without a line, and years without a file. A year
+    passes when it has no row. Needs no bronze table."""
+    failing = landed_raw_violations(spark, manifest).filter(F.col("year").between(*years))
+    files = manifest.select(
+        L.same_spelling(F.col("path")).alias("path"),
+        F.regexp_extract(L.file_name("source_file"), r"COTAHIST_A(\d{4})", 1).try_cast("int").alias("year"),
+        "source_file",
+        F.date_format("ingested_at", "yyyy-MM-dd_HH-mm-ss").alias("ingested_date"),
+    ).filter(F.col("year").between(*years))
+    with_lines = L.scan_lines(spark, L.manifest_paths(manifest)).select(L.same_spelling(F.col("_path")).alias("path")).distinct()
+    empty = files.join(with_lines, "path", "left_anti").drop("path").withColumn("violation", F.lit("empty_file"))
+    all_years = spark.range(years[0], years[1] + 1).select(F.col("id").cast("int").alias("year"))
+    missing = all_years.join(files, "year", "left_anti").withColumn("violation", F.lit("missing_input"))
+    return failing.unionByName(empty, allowMissingColumns=True).unionByName(missing, allowMissingColumns=True)
+
+
 def write_silver_years(silver: DataFrame, silver_root: str) -> None:
     """Replace only the written years' partitions; other years stay."""
     W.write_partitions(silver.repartition("year", "ticker"), silver_root, ["year"])

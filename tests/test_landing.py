@@ -208,6 +208,15 @@ def test_landed_raw_gate_names_the_first_failing_line(spark, scratch):
                           (p3, "ano=2022/COTAHIST_A2022.TXT", t, "r")])
     got = {r["year"]: (r["line_no"], r["violation"]) for r in P.landed_raw_violations(spark, m).collect()}
     assert got == {2024: (3, "bad_type"), 2022: (1, "bad_width")}
+    empty = _write(land, "COTAHIST_A2021.TXT", b"")
+    # Paths may be spelled otherwise than the reader reports them.
+    files = [(f"file://{p}", f"ano={y}/COTAHIST_A{y}.TXT", t, "r") for p, y in ((p1, 2024), (p2, 2023), (p3, 2022), (empty, 2021))]
+    m = spark.createDataFrame(files, L.MANIFEST_SCHEMA)
+    assert {r["year"] for r in P.landed_raw_gate(spark, m, (2020, 2024)).collect()} == {2020, 2021, 2022, 2024}
+    report = {r["year"]: (r["line_no"], r["violation"], r["bytes"]) for r in P.landed_raw_report(spark, m, (2020, 2024)).collect()}
+    assert report == {
+        2024: (3, "bad_type", 245), 2022: (1, "bad_width", 2), 2021: (None, "empty_file", None), 2020: (None, "missing_input", None)
+    }
 
 
 def test_landed_raw_gate_counts_lines_across_splits(spark, scratch):
