@@ -40,12 +40,12 @@ CANDLE_COLUMNS = [
 ]
 
 
-def valid_quotes(silver: DataFrame) -> DataFrame:
-    """Quotes that can form a candle: a non-blank ticker, a date, the round-lot
-    market, positive open and low, low at most open and close, high at least
-    open and close."""
+def is_valid_quote() -> Column:
+    """Whether a quote can form a candle: a non-blank ticker, a date, the
+    round-lot market, positive open and low, low at most open and close, high
+    at least open and close."""
     o, h, lo, c = F.col(Q.open), F.col(Q.high), F.col(Q.low), F.col(Q.close)
-    return silver.filter(
+    return (
         F.col(Q.ticker).isNotNull()
         & (F.trim(Q.ticker) != "")
         & F.col(Q.date).isNotNull()
@@ -59,6 +59,11 @@ def valid_quotes(silver: DataFrame) -> DataFrame:
     )
 
 
+def valid_quotes(silver: DataFrame) -> DataFrame:
+    """Quotes that can form a candle."""
+    return silver.filter(is_valid_quote())
+
+
 def normalize_prefixes(prefixes: Iterable[str] | str | None) -> list[str]:
     """Trimmed, deduplicated prefixes in first-seen order; none means all.
 

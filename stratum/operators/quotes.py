@@ -206,13 +206,9 @@ def deciding_lines(lines: DataFrame) -> DataFrame:
     return kept.select("year", "_line.*").select(*lines.columns)
 
 
-def bronze_gate_counts(snapshot_trades: DataFrame, years: DataFrame) -> DataFrame:
-    """Per year: trades and the violation counts of the bronze gate.
-
-    ``years`` lists the years to report (one ``year`` column); a year with no
-    trade records reports zeros and fails.
-    """
-    t = parse_trades_lenient(snapshot_trades)
+def gate_violations() -> dict[str, Column]:
+    """The bronze gate's tests of a leniently typed trade, by name. An odd lot
+    without any price is counted but fails nothing."""
     prices = [F.col(Q.open), F.col(Q.high), F.col(Q.low), F.col(Q.close)]
     odd_unpriced = (F.col(Q.market) == ODD_LOT) & F.coalesce(
         (prices[0] == 0) & (prices[1] == 0) & (prices[2] == 0) & (prices[3] == 0), F.lit(False)
@@ -220,12 +216,24 @@ def bronze_gate_counts(snapshot_trades: DataFrame, years: DataFrame) -> DataFram
     bad_price = F.lit(False)
     for p in prices:
         bad_price = bad_price | p.isNull() | (p <= 0)
+    return {
+        "bad_key": F.col(Q.date).isNull() | F.col(Q.ticker).isNull(),
+        "unpriced_odd_lot": odd_unpriced,
+        "bad_price": ~odd_unpriced & bad_price,
+        "bad_range": F.coalesce(F.col(Q.high) < F.col(Q.low), F.lit(False)),
+    }
+
+
+def bronze_gate_counts(snapshot_trades: DataFrame, years: DataFrame) -> DataFrame:
+    """Per year: trades and the violation counts of the bronze gate.
+
+    ``years`` lists the years to report (one ``year`` column); a year with no
+    trade records reports zeros and fails.
+    """
+    t = parse_trades_lenient(snapshot_trades)
     counts = t.groupBy("year").agg(
         F.count(F.lit(1)).alias("trades"),
-        F.count_if(F.col(Q.date).isNull() | F.col(Q.ticker).isNull()).alias("bad_key"),
-        F.count_if(odd_unpriced).alias("unpriced_odd_lot"),
-        F.count_if(~odd_unpriced & bad_price).alias("bad_price"),
-        F.count_if(F.coalesce(F.col(Q.high) < F.col(Q.low), F.lit(False))).alias("bad_range"),
+        *[F.count_if(test).alias(name) for name, test in gate_violations().items()],
     )
     out = years.join(counts, "year", "left").na.fill(0, ["trades", "bad_key", "unpriced_odd_lot", "bad_price", "bad_range"])
     passed = (F.col("trades") > 0) & (F.col("bad_key") == 0) & (F.col("bad_price") == 0) & (F.col("bad_range") == 0)

@@ -4,16 +4,19 @@ caller SQL over them with a row cap.
 A dataset is a child folder of a layer that holds Parquet files and has no
 ``=`` in its name; Parquet files loose in a layer folder, or a layer holding
 only partition folders, form the dataset ``data``. Only file paths and sizes
-are listed: file contents are not read.
+are listed: file contents are not read. SQL names a dataset ``layer.dataset``.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stratum.operators import candles as C
+from stratum.operators.dedupe import newest_snapshot
+from stratum.operators.quotes import ROUND_LOT, TRADE_TYPE, Q
 from stratum.session import materialize
 
 LAYERS = ("bronze", "silver", "gold")
@@ -48,7 +51,11 @@ def lake_inventory(spark: SparkSession, root: str) -> DataFrame:
     inv = (
         files.filter(layer.isin(*LAYERS))
         .groupBy(layer.alias("layer"), dataset.alias("dataset"))
-        .agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes"))
+        .agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes"), F.count_if(child.isNull()).alias("_loose"))
+        # Partition folders beside named datasets belong to none.
+        .withColumn("_named", F.max(F.col("dataset") != "data").over(Window.partitionBy("layer")))
+        .filter((F.col("dataset") != "data") | (F.col("_loose") > 0) | ~F.col("_named"))
+        .drop("_loose", "_named")
     )
     clashes = (
         inv.groupBy("layer", F.lower("dataset").alias("folded"))
@@ -61,21 +68,22 @@ def lake_inventory(spark: SparkSession, root: str) -> DataFrame:
     return inv.orderBy("layer", "dataset")
 
 
-def view_name(layer: str, dataset: str) -> str:
-    return f"{layer}_{dataset}"
-
-
 def register_lake_views(spark: SparkSession, root: str) -> list[str]:
-    """Expose every dataset as a temporary view ``<layer>_<dataset>`` (schemas
-    merged by name, partition folders as columns). Returns the view names."""
-    names = []
+    """Expose every dataset as the view ``layer.dataset`` and as the temporary
+    view ``layer_dataset`` (columns merged by name, partition folders as
+    columns). Views of the same names are replaced. Returns the names
+    ``layer.dataset``."""
+    root, names = root.rstrip("/"), []
     for row in lake_inventory(spark, root).select("layer", "dataset").collect():
         layer, dataset = row["layer"], row["dataset"]
-        path = f"{root.rstrip('/')}/{layer}" if dataset == "data" else f"{root.rstrip('/')}/{layer}/{dataset}"
-        df = spark.read.option("mergeSchema", "true").option("basePath", path).parquet(path)
-        name = view_name(layer, dataset)
-        df.createOrReplaceTempView(name)
-        names.append(name)
+        base = f"{root}/{layer}"
+        path = f"{base}/{{*.parquet,*=*}}" if dataset == "data" else f"{base}/{dataset}"
+        name = f"{layer}.`{dataset.replace('`', '``')}`"
+        options = "'mergeSchema' = 'true'" + (f", 'basePath' = '{base}'" if dataset == "data" else "")
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer}")
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path.replace('`', '``')}` WITH ({options})")
+        spark.table(name).createOrReplaceTempView(f"{layer}_{dataset}")
+        names.append(f"{layer}.{dataset}")
     return names
 
 
@@ -92,3 +100,34 @@ def lake_query(
     # One run decides both the rows and the flag.
     kept = materialize(result.limit(int(max_rows) + 1))
     return kept.limit(int(max_rows)).withColumn("truncated", F.lit(kept.count() > int(max_rows)))
+
+
+def reconcile_quote_layers(spark: SparkSession, root: str) -> DataFrame:
+    """Where the trade lines of each file year went: per year of the bronze
+    quotes the trades of its newest snapshot, its silver quotes, and the silver
+    quotes that became daily candles or are no candle by rule.
+
+    ``unexplained`` counts quotes that should have a candle and have none. A
+    year that did not load has no silver quotes and ``repeated`` is NULL.
+    """
+    register_lake_views(spark, root)
+    bronze = spark.table("bronze.cotacoes_historicas").filter("year is not null")
+    trades = newest_snapshot(bronze).groupBy("year").agg(F.count_if(F.col("content").startswith(TRADE_TYPE)).alias("trades"))
+    silver = spark.table("silver.cotacoes_historicas")
+    daily = spark.table("gold.candles").filter(F.col("timeframe") == C.DAILY)
+    daily = daily.select(F.col("ticker").alias("_ticker"), F.col("time").alias("_time"), F.col("close").alias("_close")).distinct()
+    other = F.trim(Q.market) != ROUND_LOT
+    valid = F.coalesce(C.is_valid_quote(), F.lit(False))
+    matches = (F.trim(silver[Q.ticker]) == F.col("_ticker")) & (silver[Q.date] == F.col("_time")) & (silver[Q.close] == F.col("_close"))
+    quotes = silver.join(daily, matches, "left").groupBy(F.col("year").alias("_year")).agg(
+        F.count("*").alias("silver"),
+        F.count_if(other).alias("other_market"),
+        F.count_if(~other & ~valid).alias("invalid"),
+        F.count_if(valid & F.col("_ticker").isNotNull()).alias("candles"),
+    )
+    counts = ["silver", "other_market", "invalid", "candles"]
+    return trades.join(quotes, F.col("year") == F.col("_year"), "left").select(
+        "year", "trades", F.coalesce("silver", F.lit(0)).alias("silver"), (F.col("trades") - F.col("silver")).alias("repeated"),
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in counts[1:]],
+        F.coalesce(F.expr("silver - other_market - invalid - candles"), F.lit(0)).alias("unexplained"),
+    )

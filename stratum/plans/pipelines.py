@@ -15,15 +15,17 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratum.operators import contract as K
 from stratum.operators import flights as FL
 from stratum.operators import modeling as M
 from stratum.operators import quotes as QU
+from stratum.operators.candles import normalize_prefixes
 from stratum.operators.dedupe import newest_snapshot
 from stratum.plans import ingest as I
 from stratum.plans import quotes as QP
@@ -35,7 +37,7 @@ MIN_YEAR, MAX_YEAR = 1986, 2030
 
 def quote_layer_paths(lake_root: str) -> dict[str, str]:
     root = lake_root.rstrip("/")
-    return {"bronze": f"{root}/bronze/cotahist", "silver": f"{root}/silver/cotahist", "gold": f"{root}/gold/candles"}
+    return {"bronze": f"{root}/bronze/cotacoes_historicas", "silver": f"{root}/silver/cotacoes_historicas", "gold": f"{root}/gold/candles"}
 
 
 def landed_raw_gate(spark: SparkSession, manifest: DataFrame, years: tuple[int, int]) -> DataFrame:
@@ -135,6 +137,36 @@ def read_silver(spark: SparkSession, silver_root: str) -> DataFrame:
     return spark.read.option("basePath", silver_root).option("mergeSchema", "true").parquet(silver_root)
 
 
+def _year_range(start_year: int, end_year: int) -> list[int]:
+    if not (MIN_YEAR <= start_year <= end_year <= MAX_YEAR):
+        raise ValueError(f"years must satisfy {MIN_YEAR} <= start <= end <= {MAX_YEAR}")
+    return list(range(start_year, end_year + 1))
+
+
+def _write_silver(spark: SparkSession, lake_root: str, years: list[int], run_id: str, loaded_at: dt.datetime | None) -> dict[int, int]:
+    """Replace the years' silver quotes from their newest bronze snapshots and
+    return the rows written. A year with an unreadable record is left out and
+    keeps its old rows."""
+    paths = quote_layer_paths(lake_root)
+    clock = F.lit(loaded_at).cast("timestamp") if loaded_at else F.current_timestamp()
+    bronze = (
+        spark.read.option("basePath", paths["bronze"])
+        .schema("content string, _ingested_at timestamp, _source_file string, _dag_run_id string, year int, _ingested_date string")
+        .parquet(paths["bronze"])
+        .select("*", F.col("_metadata.file_name").alias("_bronze_file"))
+        .filter(F.col("year").isin(*years))
+    )
+    # Counted, then written: keep the deduplicated quotes between the two
+    # actions instead of parsing the snapshot twice.
+    silver = QU.silver_quotes(QU.trade_records(newest_snapshot(bronze)), F.lit(run_id), clock, F.col("_bronze_file"))
+    silver = silver.persist(StorageLevel.MEMORY_AND_DISK)
+    counts = {r["year"]: r["count"] for r in silver.groupBy("year").count().collect()}
+    if counts:
+        write_silver_years(silver, paths["silver"])
+    silver.unpersist()
+    return counts
+
+
 def load_quote_years(
     spark: SparkSession,
     manifest: DataFrame,
@@ -144,69 +176,138 @@ def load_quote_years(
     prefixes: Iterable[str] | str | None = None,
     run_id: str = QP.DEFAULT_RUN_ID,
     loaded_at: dt.datetime | None = None,
+    run_gold: bool = True,
 ) -> DataFrame:
     """Load a range of years from landed files into bronze, silver and gold.
 
-    A year failing a gate stops alone; candles are refreshed only when every
-    year succeeded. Returns one status row per year.
+    A year failing a gate stops alone; ``quote_load_failures`` says why. With
+    ``run_gold``, candles are refreshed when every year succeeded. A blank
+    prefix is an error before anything is written. Returns one status row per
+    year. A load that stopped can be started again with the same manifest: its
+    snapshots carry the files' load time and are replaced.
     """
-    if not (MIN_YEAR <= start_year <= end_year <= MAX_YEAR):
-        raise ValueError(f"years must satisfy {MIN_YEAR} <= start <= end <= {MAX_YEAR}")
-    years = (start_year, end_year)
+    years = _year_range(start_year, end_year)
+    prefixes = normalize_prefixes(prefixes)
     paths = quote_layer_paths(lake_root)
-    raw_failed = {r["year"] for r in landed_raw_gate(spark, manifest, years).collect()}
-    raw_ok = [y for y in range(start_year, end_year + 1) if y not in raw_failed]
+    raw_failed = {r["year"] for r in landed_raw_gate(spark, manifest, (start_year, end_year)).collect()}
+    raw_ok = [y for y in years if y not in raw_failed]
 
     bronze_gate: dict[int, bool] = {}
-    silver_rows: dict[int, int | None] = {}
+    silver_rows: dict[int, int] = {}
     if raw_ok:
         bronze = I.load_quote_files(spark, manifest).filter(F.col("year").isin(*raw_ok))
         I.write_quote_bronze(bronze, paths["bronze"])
         stored = I.read_quote_bronze(spark, paths["bronze"]).filter(F.col("year").isin(*raw_ok))
         trades = QU.trade_records(newest_snapshot(stored))
         years_df = spark.createDataFrame([(y,) for y in raw_ok], "year int")
-        for r in QU.bronze_gate_counts(trades, years_df).collect():
-            bronze_gate[r["year"]] = bool(r["passed"])
+        bronze_gate = {r["year"]: bool(r["passed"]) for r in QU.bronze_gate_counts(trades, years_df).collect()}
         gate_ok = [y for y in raw_ok if bronze_gate.get(y)]
         if gate_ok:
-            clock = F.lit(loaded_at).cast("timestamp") if loaded_at else F.current_timestamp()
-            bronze_file = F.col("_metadata.file_name")
-            scoped = (
-                spark.read.option("basePath", paths["bronze"])
-                .schema("content string, _ingested_at timestamp, _source_file string, _dag_run_id string, year int, _ingested_date string")
-                .parquet(paths["bronze"])
-                .select("*", bronze_file.alias("_bronze_file"))
-                .filter(F.col("year").isin(*gate_ok))
-            )
-            silver = QU.silver_quotes(QU.trade_records(newest_snapshot(scoped)), F.lit(run_id), clock, F.col("_bronze_file"))
-            # Counted, then written: keep the deduplicated quotes between the
-            # two actions instead of parsing the snapshot twice.
-            silver = silver.persist(StorageLevel.MEMORY_AND_DISK)
-            counts = {r["year"]: r["count"] for r in silver.groupBy("year").count().collect()}
-            parsed_ok = [y for y in gate_ok if counts.get(y, 0) > 0]
-            if parsed_ok:
-                write_silver_years(silver.filter(F.col("year").isin(*parsed_ok)), paths["silver"])
-            silver.unpersist()
-            for y in gate_ok:
-                silver_rows[y] = counts.get(y) if y in parsed_ok else None
-
-    statuses = []
-    for y in range(start_year, end_year + 1):
-        raw_pass = y not in raw_failed
-        bg = bronze_gate.get(y) if raw_pass else None
-        rows = silver_rows.get(y) if bg else None
-        ok = raw_pass and bool(bg) and rows is not None
-        statuses.append((y, raw_pass, bg, rows, "succeeded" if ok else "failed"))
-    refreshed = all(s[4] == "succeeded" for s in statuses)
+            silver_rows = _write_silver(spark, lake_root, gate_ok, run_id, loaded_at)
+
+    refreshed = run_gold and all(y in silver_rows for y in years)
     if refreshed:
         candles = QP.candles_from_silver(read_silver(spark, paths["silver"]), prefixes, run_id)
         write_candles(candles, paths["gold"])
     return spark.createDataFrame(
-        [(*s, refreshed) for s in statuses],
+        [
+            (y, y not in raw_failed, bronze_gate.get(y), silver_rows.get(y), "succeeded" if y in silver_rows else "failed", refreshed)
+            for y in years
+        ],
         "year int, raw_gate_passed boolean, bronze_gate_passed boolean, silver_rows bigint, status string, candles_refreshed boolean",
     )
 
 
+def reload_silver_years(
+    spark: SparkSession,
+    lake_root: str,
+    start_year: int,
+    end_year: int,
+    run_id: str = QP.DEFAULT_RUN_ID,
+    loaded_at: dt.datetime | None = None,
+) -> DataFrame:
+    """Rebuild the silver quotes of a range of years from the lake's bronze
+    layer, without raw files or gates. Other years and all candles stay.
+
+    A year without bronze rows is an error before anything is written; one that
+    cannot be parsed keeps its old rows. Returns (year, silver_rows, status).
+    """
+    years = _year_range(start_year, end_year)
+    bronze = I.read_quote_bronze(spark, quote_layer_paths(lake_root)["bronze"])
+    stored = {r["year"] for r in bronze.filter(F.col("year").isin(*years)).select("year").distinct().collect()}
+    if missing := [y for y in years if y not in stored]:
+        raise ValueError(f"no bronze quotes for {missing}")
+    rows = _write_silver(spark, lake_root, years, run_id, loaded_at)
+    return spark.createDataFrame(
+        [(y, rows.get(y), "succeeded" if y in rows else "failed") for y in years], "year int, silver_rows bigint, status string"
+    )
+
+
+def quote_load_failures(spark: SparkSession, manifest: DataFrame, years: tuple[int, int]) -> DataFrame:
+    """Why years of landed quote files fail to load: one row per file and
+    violation with the number of its lines and the first of them.
+
+    All tests run, also those that a load would not reach. Lines that fail the
+    raw gate are not tested further, and neither are older snapshots of a year.
+    A year without a row loads.
+    """
+    files = manifest.select(
+        L.same_spelling(F.col("path")).alias("_path"),
+        F.regexp_extract(L.file_name("source_file"), r"COTAHIST_A(\d{4})", 1).try_cast("int").alias("year"),
+        "source_file",
+        F.date_format("ingested_at", "yyyy-MM-dd_HH-mm-ss").alias("ingested_date"),
+    ).filter(F.col("year").between(*years))
+    files = files.withColumn("_newest", F.col("ingested_date") == F.max("ingested_date").over(Window.partitionBy("year")))
+    lines = L.scan_lines(spark, L.manifest_paths(manifest)).withColumns(
+        {"_id": F.monotonically_increasing_id(), "_path": L.same_spelling(F.col("_path"))}
+    )
+    raw = QP.raw_line_violation(F.col("content"))
+    lines = lines.join(files.select("_path", "_newest"), "_path").withColumn("_raw", raw)
+    lines = lines.withColumn("_tested", F.col("_raw").isNull() & F.col("_newest") & F.col("content").startswith(QU.TRADE_TYPE))
+    typed = QU.parse_trades_lenient(QU.parse_trades(lines).select(*lines.columns, "_parsed"))
+
+    def found(step: str, test, name) -> Column:
+        return F.when(test, F.struct(F.lit(step).alias("step"), name.alias("violation")))
+
+    gate = [(name, test) for name, test in QU.gate_violations().items() if name != "unpriced_odd_lot"]
+    tests = F.array_compact(F.array(
+        found("raw_gate", F.col("_raw").isNotNull(), F.col("_raw")),
+        *[found("bronze_gate", F.col("_tested") & test, F.lit(name)) for name, test in gate],
+        found("silver_load", F.col("_tested") & ~F.col("_parsed"), F.lit("unparsed")),
+    ))
+    # Line numbers: the lines of a file's earlier splits plus the place in its own.
+    splits = lines.groupBy("_path", "_block").agg(
+        F.min("_id").alias("_first"), F.count("*").alias("_lines"), F.count_if("_tested").alias("_trades")
+    )
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
+    failing = (
+        typed.select("_path", "_block", "_id", F.explode(tests).alias("_test"))
+        .groupBy("_path", "_block", "_test")
+        .agg(F.count("*").alias("lines"), F.min("_id").alias("_id"))
+        .join(splits, ["_path", "_block"])
+        .groupBy("_path", "_test")
+        .agg(F.sum("lines").alias("lines"), F.min(F.col("_before") + F.col("_id") - F.col("_first") + 1).alias("first_line"))
+        .join(files, "_path")
+        .select("year", "source_file", "ingested_date", "_test.*", "lines", "first_line")
+    )
+
+    def without_lines(rows: DataFrame, step: str, violation: str) -> DataFrame:
+        return rows.withColumns({"step": F.lit(step), "violation": F.lit(violation), "lines": F.lit(0).cast("bigint")})
+
+    counted = files.join(splits.groupBy("_path").agg(F.sum("_trades").alias("_trades")), "_path", "left")
+    empty = counted.filter("_trades is null").select("year", "source_file", "ingested_date")
+    untraded = counted.groupBy("year").agg(F.coalesce(F.sum("_trades"), F.lit(0)).alias("n")).filter("n = 0").select("year")
+    all_years = spark.range(years[0], years[1] + 1).select(F.col("id").cast("int").alias("year"))
+    for rows in (
+        without_lines(empty, "raw_gate", "empty_file"),
+        without_lines(all_years.join(files, "year", "left_anti"), "raw_gate", "missing_input"),
+        without_lines(untraded, "bronze_gate", "no_trades"),
+    ):
+        failing = failing.unionByName(rows, allowMissingColumns=True)
+    return failing
+
+
 def refresh_candles(
     spark: SparkSession,
     lake_root: str,
@@ -224,94 +325,99 @@ def refresh_candles(
     return spark.read.parquet(paths["gold"]).join(tickers, "ticker", "left_semi")
 
 
-# Column comments of the flight layers; the wide table repeats the fact's.
+# Column comments of the flight layers, in the language of their columns.
 FLIGHT_COMMENTS = {
-    "icao_empresa": "ICAO code of the operating carrier",
-    "nome_companhia": "Registered carrier name, or a fallback label naming the code",
-    "cadastro_companhia": "Registry the carrier was found in (nacional or estrangeira)",
-    "numero_voo": "Flight number as published, zero padded",
-    "codigo_di": "Authorisation code of the flight",
-    "descricao_di": "Description of the authorisation code",
-    "codigo_tipo_linha": "Line type code (N, C domestic; I, G international)",
-    "descricao_tipo_linha": "Description of the line type",
-    "escopo_voo": "Domestico, Internacional or Nao classificado",
-    "icao_origem": "ICAO code of the origin aerodrome",
-    "icao_destino": "ICAO code of the destination aerodrome",
-    "rota": "Route as ORIGIN - DESTINATION codes",
-    "rota_icao": "Route as ORIGIN - DESTINATION codes",
-    "partida_prevista": "Scheduled departure, local wall-clock time",
-    "partida_prevista_data": "Date of the scheduled departure",
-    "partida_prevista_hora": "HH:mm of the scheduled departure",
-    "partida_real": "Actual departure, local wall-clock time",
-    "partida_real_data": "Date of the actual departure",
-    "partida_real_hora": "HH:mm of the actual departure",
-    "chegada_prevista": "Scheduled arrival, local wall-clock time",
-    "chegada_prevista_data": "Date of the scheduled arrival",
-    "chegada_prevista_hora": "HH:mm of the scheduled arrival",
-    "chegada_real": "Actual arrival, local wall-clock time",
-    "chegada_real_data": "Date of the actual arrival",
-    "chegada_real_hora": "HH:mm of the actual arrival",
-    "hora_partida_prevista": "Hour of the scheduled departure",
-    "dia_semana": "Weekday of the scheduled departure",
-    "mes_referencia": "First instant of the month of the scheduled departure",
-    "atraso_partida_min": "Departure delay in whole minutes (NULL when unmeasurable or implausible)",
-    "atraso_chegada_min": "Arrival delay in whole minutes (NULL when unmeasurable or implausible)",
-    "minutos_recuperados": "Departure delay minus arrival delay",
-    "atraso_fora_de_faixa": "Either delay lies outside -120..1440 minutes",
-    "partida_pontual": "Departure delay at most 15 minutes; NULL when not measurable",
-    "chegada_pontual": "Arrival delay at most 15 minutes; NULL when not measurable",
-    "situacao_voo": "Flight status as reported",
-    "voo_cancelado": "Status is CANCELADO",
-    "voo_realizado": "Status is REALIZADO",
-    "codigo_justificativa": "Reason code (N/A read as NULL)",
-    "_arquivo_origem": "Source file name",
-    "_ingerido_em": "Load time of the source file (UTC)",
-    "_transformado_em": "Logical time of the silver run",
-    "_processado_em": "Logical time of the gold run",
-    "_quarentenado_em": "Logical time of the quarantine run",
-    "motivos_quarentena": "Failed contract rules, in order",
-    "icao": "ICAO code of the aerodrome or carrier",
-    "ciad": "National aerodrome code",
-    "nome": "Registered name of the aerodrome",
-    "municipio": "Municipality of the aerodrome",
-    "uf": "State",
-    "municipio_servido": "Municipality that the aerodrome serves",
-    "uf_servido": "State that the aerodrome serves",
-    "latitude": "Latitude in degrees, minutes and seconds",
-    "longitude": "Longitude in degrees, minutes and seconds",
-    "altitude": "Altitude in metres",
-    "situacao": "Registration status",
-    "sigla_iata": "IATA code of the carrier",
-    "razao_social": "Registered name of the carrier",
-    "servico": "Kind of service of the carrier",
-    "cidade": "City of the carrier",
-    "dominio": "Column that the code belongs to",
-    "codigo": "Code",
-    "descricao": "Description of the code",
-    "icao_aeroporto": "ICAO code of the aerodrome",
-    "nome_aeroporto": "Registered name, or a label with the code",
-    "municipio_aeroporto": "Municipality of the aerodrome",
-    "uf_aeroporto": "State of the aerodrome",
-    "pais_aeroporto": "Brasil or Exterior",
-    "no_cadastro_anac": "Whether the aerodrome is registered",
-    "origem_cadastro": "Registry the carrier comes from (nacional or estrangeira)",
-    "uf_nome": "State of the aerodrome",
-    "uf_servido_nome": "State that the aerodrome serves",
-    "latitude_dms": "Latitude in degrees, minutes and seconds",
-    "longitude_dms": "Longitude in degrees, minutes and seconds",
-    "altitude_m": "Altitude in metres",
-    "empresa_no_cadastro": "Whether the carrier is registered",
-    "origem_no_cadastro": "Whether the origin aerodrome is registered",
-    "destino_no_cadastro": "Whether the destination aerodrome is registered",
-    "nome_aeroporto_origem": "Name of the origin aerodrome, or a label with its code",
-    "municipio_origem": "Municipality of the origin aerodrome",
-    "uf_origem": "State of the origin aerodrome",
-    "pais_origem": "Brasil or Exterior",
-    "nome_aeroporto_destino": "Name of the destination aerodrome, or a label with its code",
-    "municipio_destino": "Municipality of the destination aerodrome",
-    "uf_destino": "State of the destination aerodrome",
-    "pais_destino": "Brasil or Exterior",
-    "rota_municipios": "Route as ORIGIN - DESTINATION municipalities",
+    "icao_empresa": "Código ICAO da companhia que operou o voo",
+    "nome_companhia": "Nome registrado da companhia, ou um rótulo com o código quando ela não tem cadastro",
+    "cadastro_companhia": "Cadastro em que a companhia foi encontrada: nacional ou estrangeira",
+    "numero_voo": "Número do voo como publicado, com zeros à esquerda",
+    "codigo_di": "Código de autorização do voo (dígito identificador)",
+    "descricao_di": "Significado do código de autorização",
+    "codigo_tipo_linha": "Código do tipo de linha: N e C são domésticas, I e G internacionais",
+    "descricao_tipo_linha": "Significado do código do tipo de linha",
+    "escopo_voo": "Alcance do voo pelo tipo de linha: doméstico, internacional ou não classificado",
+    "icao_origem": "Código ICAO do aeródromo de onde o voo parte",
+    "icao_destino": "Código ICAO do aeródromo aonde o voo chega",
+    "rota": "Trecho voado, com os códigos ICAO de origem e destino",
+    "rota_icao": "Trecho voado, com os códigos ICAO de origem e destino",
+    "partida_prevista": "Data e hora locais em que a partida estava programada",
+    "partida_prevista_data": "Dia em que a partida estava programada",
+    "partida_prevista_hora": "Horário local (HH:mm) em que a partida estava programada",
+    "partida_real": "Data e hora locais em que o voo partiu de fato",
+    "partida_real_data": "Dia em que o voo partiu de fato",
+    "partida_real_hora": "Horário local (HH:mm) em que o voo partiu de fato",
+    "chegada_prevista": "Data e hora locais em que a chegada estava programada",
+    "chegada_prevista_data": "Dia em que a chegada estava programada",
+    "chegada_prevista_hora": "Horário local (HH:mm) em que a chegada estava programada",
+    "chegada_real": "Data e hora locais em que o voo chegou de fato",
+    "chegada_real_data": "Dia em que o voo chegou de fato",
+    "chegada_real_hora": "Horário local (HH:mm) em que o voo chegou de fato",
+    "hora_partida_prevista": "Hora do dia, de 0 a 23, da partida programada",
+    "dia_semana": "Dia da semana da partida programada",
+    "mes_referencia": "Primeiro dia do mês da partida programada",
+    "atraso_partida_min": "Minutos inteiros entre a partida programada e a real; nulo quando não há como medir",
+    "atraso_chegada_min": "Minutos inteiros entre a chegada programada e a real; nulo quando não há como medir",
+    "minutos_recuperados": "Minutos de atraso na partida que o voo compensou até a chegada",
+    "atraso_fora_de_faixa": "Se algum dos atrasos sai da faixa plausível, de -120 a 1440 minutos",
+    "partida_pontual": "Se o voo partiu com até 15 minutos de atraso; nulo quando não há como medir",
+    "chegada_pontual": "Se o voo chegou com até 15 minutos de atraso; nulo quando não há como medir",
+    "situacao_voo": "Estado do voo como informado, por exemplo REALIZADO ou CANCELADO",
+    "voo_cancelado": "Se o voo foi informado como CANCELADO",
+    "voo_realizado": "Se o voo foi informado como REALIZADO",
+    "codigo_justificativa": "Código do motivo informado para atraso ou cancelamento",
+    "_arquivo_origem": "Nome do arquivo do qual a linha foi lida",
+    "_ingerido_em": "Momento (UTC) em que o arquivo de origem foi carregado",
+    "_transformado_em": "Momento lógico da execução que gerou a camada silver",
+    "_processado_em": "Momento lógico da execução que gerou a camada gold",
+    "_quarentenado_em": "Momento lógico da execução que separou o voo para quarentena",
+    "motivos_quarentena": "Regras do contrato que o voo não cumpre, na ordem do contrato",
+    "icao": "Código ICAO do aeródromo ou da companhia que a linha descreve",
+    "ciad": "Código nacional de identificação do aeródromo",
+    "nome": "Nome com que o aeródromo está registrado",
+    "municipio": "Cidade em que o aeródromo fica",
+    "uf": "Estado em que fica o aeródromo ou a sede da companhia",
+    "municipio_servido": "Cidade que o aeródromo atende",
+    "uf_servido": "Estado da cidade que o aeródromo atende",
+    "latitude": "Posição norte-sul em graus, minutos e segundos",
+    "longitude": "Posição leste-oeste em graus, minutos e segundos",
+    "altitude": "Elevação em metros, como texto do cadastro",
+    "situacao": "Estado do registro no cadastro, por exemplo ativo",
+    "sigla_iata": "Código IATA de duas letras da companhia",
+    "razao_social": "Nome jurídico da companhia",
+    "servico": "Modalidade de transporte que a companhia presta",
+    "cidade": "Município da sede da companhia",
+    "dominio": "Coluna dos voos à qual o código pertence",
+    "codigo": "Valor que aparece na coluna dos voos",
+    "descricao": "Significado do valor codificado",
+    "icao_aeroporto": "Código ICAO que identifica o aeroporto, único na tabela",
+    "nome_aeroporto": "Nome registrado do aeroporto, ou um rótulo com o código quando não há nome",
+    "municipio_aeroporto": "Cidade em que o aeroporto fica",
+    "uf_aeroporto": "Estado em que o aeroporto fica",
+    "pais_aeroporto": "Se o aeroporto fica no Brasil ou no exterior",
+    "no_cadastro_anac": "Se o aeroporto consta do cadastro de aeródromos",
+    "origem_cadastro": "Cadastro de onde a companhia vem: nacional ou estrangeira",
+    "uf_nome": "Nome do estado em que o aeródromo fica",
+    "uf_servido_nome": "Nome do estado da cidade que o aeródromo atende",
+    "latitude_dms": "Posição norte-sul em graus, minutos e segundos",
+    "longitude_dms": "Posição leste-oeste em graus, minutos e segundos",
+    "altitude_m": "Elevação do aeródromo em metros",
+    "empresa_no_cadastro": "Se a companhia do voo consta de algum cadastro",
+    "origem_no_cadastro": "Se o aeródromo de partida consta do cadastro",
+    "destino_no_cadastro": "Se o aeródromo de chegada consta do cadastro",
+    "nome_aeroporto_origem": "Nome do aeroporto de partida, ou um rótulo com o código",
+    "municipio_origem": "Cidade do aeroporto de partida",
+    "uf_origem": "Estado do aeroporto de partida",
+    "pais_origem": "Se o voo parte do Brasil ou do exterior",
+    "nome_aeroporto_destino": "Nome do aeroporto de chegada, ou um rótulo com o código",
+    "municipio_destino": "Cidade do aeroporto de chegada",
+    "uf_destino": "Estado do aeroporto de chegada",
+    "pais_destino": "Se o voo chega ao Brasil ou ao exterior",
+    "rota_municipios": "Trecho voado, com as cidades de origem e destino",
+}
+# The fact joins the airport dimension by these columns.
+FACT_COMMENTS = FLIGHT_COMMENTS | {
+    "icao_origem": "Código ICAO do aeroporto de partida; refere-se a gold.dim_aeroporto",
+    "icao_destino": "Código ICAO do aeroporto de chegada; refere-se a gold.dim_aeroporto",
 }
 
 # One-line description of each flight table, recorded as its table comment.
@@ -423,9 +529,47 @@ def refresh_flight_layers(
     _publish(spark, K.quarantine(flagged, run_at), lake_root, "silver.vra_quarentena", FLIGHT_COMMENTS)
 
     _publish(spark, M.airport_dimension(vra, registry, run_at), lake_root, "gold.dim_aeroporto", FLIGHT_COMMENTS)
-    fato = _publish(spark, M.flight_fact(vra, empresas, codigos, run_at), lake_root, "gold.fato_voos", FLIGHT_COMMENTS)
+    fato = _publish(spark, M.flight_fact(vra, empresas, codigos, run_at), lake_root, "gold.fato_voos", FACT_COMMENTS)
     _publish(spark, M.wide_table(fato, registry), lake_root, "gold.obt_voos", FLIGHT_COMMENTS)
     _catalog_tables(spark, lake_root, catalog, run_at)
 
     counts = [(name, spark.read.parquet(table_path(lake_root, name)).count()) for name in FLIGHT_TABLES]
     return spark.createDataFrame(counts, "tabela string, linhas bigint")
+
+
+def data_dictionary(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Every column of the flight tables that the last refresh wrote, with its
+    position, type and the comment stored with it."""
+    docs = spark.read.parquet(f"{lake_root.rstrip('/')}/_catalog/column_docs")
+    return docs.select(
+        F.concat_ws(".", "table_schema", "table_name").alias("tabela"),
+        F.col("ordinal_position").cast("int").alias("ordem"),
+        F.col("column_name").alias("coluna"),
+        F.col("data_type").alias("tipo"),
+        F.col("comment").alias("comentario"),
+    )
+
+
+# Columns that say when a run happened.
+RUN_CLOCKS = ("_ingerido_em", "_transformado_em", "_processado_em", "_quarentenado_em")
+
+
+def flight_layer_changes(spark: SparkSession, before_root: str, after_root: str) -> DataFrame:
+    """Per flight table, how its rows differ between two lakes: rows before and
+    after, new and vanished ones. Repeated rows count as often as they are left
+    over; NULLs are equal; the run clocks are not compared."""
+    changes = []
+    for name in FLIGHT_TABLES:
+        before, after = (spark.read.parquet(table_path(root, name)).drop(*RUN_CLOCKS) for root in (before_root, after_root))
+        sides = before.withColumn("_after", F.lit(0)).unionByName(after.withColumn("_after", F.lit(1)), allowMissingColumns=True)
+        rows = sides.groupBy(*[c for c in sides.columns if c != "_after"]).agg(
+            F.count_if(F.col("_after") == 0).alias("_old"), F.count_if(F.col("_after") == 1).alias("_new")
+        )
+        changes.append(rows.agg(
+            F.lit(name).alias("tabela"),
+            F.coalesce(F.sum("_old"), F.lit(0)).alias("linhas_antes"),
+            F.coalesce(F.sum("_new"), F.lit(0)).alias("linhas_depois"),
+            F.coalesce(F.sum(F.greatest(F.col("_new") - F.col("_old"), F.lit(0))), F.lit(0)).alias("novas"),
+            F.coalesce(F.sum(F.greatest(F.col("_old") - F.col("_new"), F.lit(0))), F.lit(0)).alias("sumidas"),
+        ))
+    return reduce(DataFrame.unionByName, changes).withColumn("mudou", (F.col("novas") > 0) | (F.col("sumidas") > 0))

@@ -189,10 +189,20 @@ def test_flight_layer_refresh_documents_every_table(spark, scratch):
     assert first["silver.vra_quarentena"] == 1 and first["silver.empresas"] == 2 and first["gold.dim_aeroporto"] == 3
     again = {r["tabela"]: r["linhas"] for r in P.refresh_flight_layers(spark, fm, am, nm, gm, codes, lake).collect()}
     assert again == first
+    # Another lake with one flight less and a later clock differs by that flight.
+    less = f"{scratch}/less"
+    P.refresh_flight_layers(spark, fm, am, nm, gm, codes, less, clock=dt.datetime(2030, 1, 1))
+    same = P.flight_layer_changes(spark, lake, less).collect()
+    assert {r["tabela"]: r["linhas_antes"] for r in same} == first and not any(r["mudou"] for r in same)
+    spark.read.parquet(f"{lake}/silver/vra").filter("numero_voo = '0001'").write.mode("overwrite").parquet(f"{less}/silver/vra")
+    changed = [tuple(r) for r in P.flight_layer_changes(spark, lake, less).filter("mudou").collect()]
+    assert changed == [("silver.vra", 2, 1, 0, 1, True)]
     assert spark.read.parquet(f"{lake}/_catalog/table_comments").count() == len(P.FLIGHT_TABLES)
     docs = spark.read.parquet(f"{lake}/_catalog/column_docs").collect()
     assert len({(r["table_schema"], r["table_name"]) for r in docs}) == len(P.FLIGHT_TABLES)
     assert {(r["table_name"], r["column_name"]) for r in docs if not r["comment"]} == set()
+    described = {(r["tabela"], r["coluna"]): r["comentario"] for r in P.data_dictionary(spark, lake).collect()}
+    assert len(described) == len(docs) and "gold.dim_aeroporto" in described["gold.fato_voos", "icao_origem"]
     audit = spark.read.parquet(f"{lake}/_catalog/contract_audit").collect()
     assert len(audit) == 9 and all(r["aprovadas"] + r["reprovadas"] == 2 for r in audit)
 
