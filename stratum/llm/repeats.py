@@ -3,8 +3,9 @@
 A gear hash rolls over the bytes of a text, and a text is cut after white
 space where the hash falls below a bound. Cuts depend on the last 32 bytes
 only, so a passage is cut alike wherever it stands, and insertions shift
-nothing. A chunk is known by its digest; the text with the smallest id keeps
-it, and runs of repeated chunks are taken out of the others.
+nothing. Single chunks are too short to tell a copied passage from common
+words, so runs of chunks that hold enough words are compared, by their digests.
+The text with the smallest id keeps a run, and it is taken out of the others.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ _VALUES = mix(np.arange(1001, 1257, dtype=np.uint64))
 _BOUND = np.uint32((1 << 32) // _MEAN_WORDS)
 _WHITE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(int(_STEP), -1, 1 << 64))
 _POWERS = np.cumprod(np.full(1 << 12, _STEP, np.uint64), dtype=np.uint64)
 
 
@@ -59,27 +61,56 @@ def chunks(text: str) -> tuple[np.ndarray, np.ndarray]:
     return ends, mix(np.add.reduceat(terms, starts))
 
 
-@F.arrow_udf(ArrayType(LongType()))
-def _digests(texts: pa.Array) -> pa.Array:
-    return pa.concat_arrays([
-        as_lists([chunks(t)[1] if t else np.empty(0, np.uint64) for t in part], pa.int64()) for part in text_slices(texts)
-    ])
+def runs(text: str, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The end of each chunk in bytes, and the first chunk, the chunk after the
+    last, and the digest of each shortest run of ``min_words`` words or more.
+
+    There is a run from every chunk on and one up to every chunk. Any longer
+    passage of whole chunks is therefore covered by runs within it.
+    """
+    ends, digests = chunks(text)
+    white = _WHITE[np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)]
+    words = np.r_[0, np.cumsum(~white & np.r_[True, white[:-1]])][np.r_[0, ends]] if len(ends) else np.zeros(1, np.int64)
+    chunk = np.arange(len(words))
+    after = np.searchsorted(words, words + min_words)
+    before = np.searchsorted(words, words - min_words, side="right") - 1
+    onward, upto = after < len(words), before >= 0
+    pairs = np.unique(np.r_[chunk[onward] * len(words) + after[onward], before[upto] * len(words) + chunk[upto]])
+    first, last = pairs // len(words), pairs % len(words)
+    # A polynomial over the run's chunks, from the sums up to its two ends.
+    sums = np.r_[np.uint64(0), np.cumsum(digests * _powers(_STEP, len(digests)), dtype=np.uint64)]
+    return ends, first, last, mix((sums[last] - sums[first]) * _powers(_INVERSE, len(words))[first])
+
+
+def _powers(base: np.uint64, count: int) -> np.ndarray:
+    return np.cumprod(np.full(count, base, np.uint64), dtype=np.uint64)
+
+
+def _digests(min_words: int):
+    @F.arrow_udf(ArrayType(LongType()))
+    def digests(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([
+            as_lists([np.unique(runs(t, min_words)[3]) if t else np.empty(0, np.uint64) for t in part], pa.int64())
+            for part in text_slices(texts)
+        ])
+
+    return digests
 
 
 def cut_repeats(text: str, repeated: np.ndarray, min_words: int) -> tuple[str, list[tuple[int, int]]]:
-    """The text without runs of repeated chunks of ``min_words`` words or more,
-    and the byte spans cut."""
-    ends, digests = chunks(text)
-    cut = np.isin(digests, repeated)
-    edges = np.flatnonzero(np.diff(np.r_[False, cut, False]))
+    """The text without the runs of ``min_words`` words or more whose digests
+    are in ``repeated``, and the byte spans cut."""
+    ends, first, last, digests = runs(text, min_words)
+    found = np.isin(digests, repeated)
+    open_runs = np.cumsum(np.bincount(first[found], minlength=len(ends) + 1) - np.bincount(last[found], minlength=len(ends) + 1))
+    edges = np.flatnonzero(np.diff(np.r_[False, open_runs > 0]))
     starts = np.r_[0, ends]
     data = text.encode("utf-8", "surrogatepass")
     parts, spans, kept_from = [], [], 0
     for a, b in zip(starts[edges[::2]].tolist(), starts[edges[1::2]].tolist()):
-        if len(data[a:b].split()) >= min_words:
-            parts.append(data[kept_from:a])
-            spans.append((a, b))
-            kept_from = b
+        parts.append(data[kept_from:a])
+        spans.append((a, b))
+        kept_from = b
     return b"".join([*parts, data[kept_from:]]).decode("utf-8", "surrogatepass"), spans
 
 
@@ -102,13 +133,14 @@ def drop_repeats(docs: DataFrame, by: str, text: str, min_words: int = 20) -> Da
     and ``cut_spans``, the byte spans of the original that went.
 
     The row with the smallest ``by`` keeps a passage; what repeats within one
-    text only stays. Cuts fall between words. A passage loses up to a few
-    words at either end less than it repeats, since chunks must be equal as a
-    whole; runs of fewer than ``min_words`` words stay. Later copies of a text
+    text only stays, and so do common words and phrases: every cut consists of
+    passages of ``min_words`` words or more that an earlier row holds as they
+    stand. Cuts fall between words. A passage loses up to a few words at either
+    end less than it repeats, since chunks must be equal as a whole. Later copies of a text
     become empty. An absent text stays absent. Rows without ``by`` are neither
     changed nor compared; rows that share it count as one text.
     """
-    listed = docs.filter(F.col(by).isNotNull()).select(F.col(by).alias("_by"), F.explode(_digests(text)).alias("_digest"))
+    listed = docs.filter(F.col(by).isNotNull()).select(F.col(by).alias("_by"), F.explode(_digests(min_words)(text)).alias("_digest"))
     shared = listed.groupBy("_digest").agg(F.min("_by").alias("_first"), F.max("_by").alias("_last")).filter("_first < _last").drop("_last")
     met = listed.join(shared, "_digest").filter("_by > _first").groupBy("_by").agg(F.collect_set("_digest").alias("_repeated"))
     return (
