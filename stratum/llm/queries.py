@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from stratum.llm.batches import written
 from stratum.llm.decontamination import find_passages
+from stratum.llm.interactions import audit_filters
 from stratum.llm.language import identify_language, train_language_model
 from stratum.llm.mixing import mix_sources
 from stratum.llm.neardup import similar_groups
+from stratum.llm.nearest import top_k, whole_components
 from stratum.llm.pseudonyms import pseudonymize
 from stratum.llm.quality import judge_quality, measure_texts
 from stratum.llm.repeats import drop_repeats
@@ -118,3 +120,16 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of each document over links of 0.9 similarity or more between
     sets of three-word shingles."""
     return similar_groups(read_table(spark, tables_dir, "documents"), "doc_id", "text", words=3, percent=90)
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", "text")
+    return audit_filters(docs, "doc_id", "source", "text", read_table(spark, tables_dir, "labels"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth embedding, by the inner
+    product of components in steps of 1/256."""
+    vectors = read_table(spark, tables_dir, "embeddings").withColumn("steps", whole_components(F.col("embedding")))
+    return top_k(vectors, "vec_id", "steps", F.col("vec_id") % 50 == 0)
