@@ -54,10 +54,11 @@ def time_parts(t: str) -> list[Column]:
 
 
 def delay_columns() -> list[Column]:
-    """Whole minutes late at each end and the minutes recovered in flight."""
+    """Whole minutes late at each end and the minutes recovered in flight;
+    NULL where a difference is out of range."""
     dep = whole_minutes("partida_prevista", "partida_real")
     arr = whole_minutes("chegada_prevista", "chegada_real")
-    return [dep.alias("atraso_partida_min"), arr.alias("atraso_chegada_min"), (dep - arr).cast("int").alias("minutos_recuperados")]
+    return [dep.alias("atraso_partida_min"), arr.alias("atraso_chegada_min"), F.try_subtract(dep, arr).alias("minutos_recuperados")]
 
 
 def silver_flights(bronze: DataFrame, transformed_at: Column) -> DataFrame:

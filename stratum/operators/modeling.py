@@ -106,7 +106,7 @@ def flight_identities(silver: DataFrame) -> DataFrame:
         "situacao_voo",
         "atraso_partida_min",
         "atraso_chegada_min",
-        (F.col("atraso_partida_min") - F.col("atraso_chegada_min")).cast("int").alias("minutos_recuperados"),
+        F.try_subtract("atraso_partida_min", "atraso_chegada_min").alias("minutos_recuperados"),
         "_ingerido_em",
     )
 

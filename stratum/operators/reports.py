@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratum.functions.numeric import rounded_mean, rounded_percent, rounded_ratio
@@ -113,6 +113,20 @@ def airport_traffic_by_month(wide: DataFrame) -> DataFrame:
     )
 
 
+def delay_subtotals(wide: DataFrame) -> DataFrame:
+    """Flights, mean delay and shares late and cancelled by carrier, origin
+    airport and month, with every subtotal and the grand total.
+
+    The three flags tell what a row is split by, and thereby a NULL in the data
+    from a subtotal. Flights are summed per finest group first, so only those
+    sums are repeated for the eight levels."""
+    keys = {"nome_companhia": "por_companhia", "icao_origem": "por_origem", "mes_referencia": "por_mes"}
+    finest = wide.groupBy(*keys).agg(*_partials())
+    sums = [F.sum(c).alias(c) for c in finest.columns if c not in keys]
+    s = finest.cube(*keys).agg(*sums, *[(F.grouping(key) == 0).alias(flag) for key, flag in keys.items()])
+    return s.select(*keys, *keys.values(), "voos", _mean_delay(), _pct_late(), _pct_cancelled())
+
+
 def scope_gap_by_airport(wide: DataFrame, min_n: int = 2000, k: int = 10) -> DataFrame:
     keys = ["nome_aeroporto_origem", "municipio_origem"]
     dom = F.col("escopo_voo") == "Domestico"
@@ -215,6 +229,29 @@ def distinct_routes(wide: DataFrame, relative_sd: float = 0.01) -> DataFrame:
     )
 
 
+# Log2 of a sketch's registers: a standard error of 0.8 %.
+_SKETCH_SIZE = 14
+
+
+def daily_route_summaries(fact: DataFrame) -> DataFrame:
+    """Per carrier and date of departure: flown flights and a sketch of their
+    distinct routes. Sketches of any dates merge into one, so the summaries can
+    be stored and asked about spans of days later, without the flights."""
+    flown = fact.filter("voo_realizado and icao_empresa is not null and rota is not null and partida_prevista_data is not null")
+    return flown.groupBy("icao_empresa", F.col("partida_prevista_data").alias("dia")).agg(
+        F.count("*").alias("voos"), F.hll_sketch_agg("rota", _SKETCH_SIZE).alias("rotas")
+    )
+
+
+def network_size(summaries: DataFrame, days: int = 28) -> DataFrame:
+    """Per carrier and date with a flight: the flights, and an estimate of the
+    distinct routes, on the ``days`` dates that end with it."""
+    span = Window.partitionBy("icao_empresa").orderBy(F.unix_date("dia")).rangeBetween(1 - days, 0)
+    return summaries.select(
+        "icao_empresa", "dia", F.sum("voos").over(span).alias("voos"), F.hll_sketch_estimate(F.hll_union_agg("rotas").over(span)).alias("rotas")
+    )
+
+
 def carrier_route_share(wide: DataFrame) -> DataFrame:
     """Per route and carrier: flights, the route's flights and the carrier's
     share of them (2 places). Route totals come from the per-(route, carrier)

@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 
 from stratum.operators import contract as K
 from stratum.operators import flights as FL
+from stratum.operators import ground as G
 from stratum.operators import modeling as M
 from stratum.operators import reloads as RL
 from stratum.operators import reports as R
+from stratum.session import has_shared_dir, materialize, new_work_dir
 from stratum.sources.tables import (
     AIRPORT_REGISTRY,
     FLIGHT_CODES,
@@ -31,6 +33,7 @@ from stratum.sources.tables import (
     NATIONAL_CARRIERS,
     read_table,
 )
+from stratum.sources.writers import refresh_table
 
 
 def run_clock(bronze: DataFrame, clock: dt.datetime | None = None) -> Column:
@@ -296,3 +299,39 @@ def evening_delay_inheritance(spark: SparkSession, tables_dir: str, min_days: in
 def missed_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connections per airport and carrier, and those that delays broke."""
     return R.missed_connections(fact(spark, tables_dir))
+
+
+def turnaround_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long before each departure its carrier's latest aircraft landed
+    there, and how late that one was."""
+    return G.turnaround_times(fact(spark, tables_dir))
+
+
+def aircraft_on_ground(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most aircraft that stood at an airport at once, per day."""
+    return G.aircraft_on_ground(fact(spark, tables_dir))
+
+
+def disruption_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spells of late and cancelled departures that follow each other closely."""
+    return G.disruption_episodes(fact(spark, tables_dir))
+
+
+def delay_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delays by carrier, origin and month, with all subtotals."""
+    return R.delay_subtotals(wide(spark, tables_dir))
+
+
+def carrier_network_size(spark: SparkSession, tables_dir: str, days: int = 28, summaries_dir: str | None = None) -> DataFrame:
+    """How many distinct routes each carrier flew in the ``days`` days up to
+    each date, answered from stored daily summaries.
+
+    Pass ``summaries_dir`` to choose where they are stored; other spans can be
+    asked of them later with ``reports.network_size``, without the flights. By
+    default that is a new folder below the session's shared one."""
+    summaries = R.daily_route_summaries(fact(spark, tables_dir))
+    if not summaries_dir and not has_shared_dir(spark):
+        return R.network_size(materialize(summaries), days)
+    path = summaries_dir or new_work_dir(spark, "route-summaries")
+    refresh_table(summaries, path)
+    return R.network_size(spark.read.parquet(path), days)
