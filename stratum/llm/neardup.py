@@ -3,9 +3,11 @@
 Candidates come from PartEnum signatures and every link is verified on the
 whole shingle sets. Texts with equal sets count as one node, so copies never
 meet each other. A bucket (the nodes that share a signature) is first joined
-only with its smallest node. Most groups are connected then, and the pairs
-that remain, between nodes of different components in one bucket, are joined
-behind two exact bounds on the similarity: the set sizes and a parity sketch.
+only with its smallest node. Buckets that still hold several components are
+joined with one further node each, twice: a large group is connected by few of
+its pairs. Only then are the pairs between different components of one bucket
+joined. All joins are behind two exact bounds on the similarity: the set sizes
+and a parity sketch.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ from stratum.llm.shingles import mix, shingle_sets
 # 64-bit words of the parity sketch.
 _PARITY_WORDS = 16
 _PARITY = [f"p{i}" for i in range(_PARITY_WORDS)]
+# Further nodes that buckets of several components are joined with.
+_MORE_CENTERS = 2
 
 
 def _parities(sets: list[np.ndarray]) -> np.ndarray:
@@ -36,6 +40,12 @@ def _parities(sets: list[np.ndarray]) -> np.ndarray:
     return packed
 
 
+def _nodes(sets: list[np.ndarray]) -> np.ndarray:
+    """One number for each distinct set."""
+    sizes = np.array([len(s) for s in sets], np.uint64)
+    return mix(np.array([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64) ^ sizes).view(np.int64)
+
+
 def _sketch(size: int, percent: int):
     @F.arrow_udf(f"n bigint, node bigint, signatures array<bigint>, {', '.join(f'{p} bigint' for p in _PARITY)}")
     def sketch(texts: pa.Array) -> pa.Array:
@@ -43,10 +53,9 @@ def _sketch(size: int, percent: int):
         for part in text_slices(texts):
             sets = shingle_sets(part, size)
             sizes = np.array([len(s) for s in sets], np.int64)
-            nodes = mix(np.array([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64) ^ sizes.view(np.uint64))
             parity = _parities(sets)
             parts.append(pa.StructArray.from_arrays(
-                [pa.array(sizes), pa.array(nodes.view(np.int64)), as_lists(signatures(sets, percent), pa.int64())]
+                [pa.array(sizes), pa.array(_nodes(sets)), as_lists(signatures(sets, percent), pa.int64())]
                 + [pa.array(parity[:, i].copy()) for i in range(_PARITY_WORDS)],
                 ["n", "node", "signatures", *_PARITY],
             ))
@@ -56,9 +65,12 @@ def _sketch(size: int, percent: int):
 
 
 def _shingles(size: int):
-    @F.arrow_udf("array<bigint>")
+    @F.arrow_udf("node bigint, s array<bigint>")
     def shingles(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([as_lists(shingle_sets(part, size), pa.int64()) for part in text_slices(texts)])
+        parts = [shingle_sets(part, size) for part in text_slices(texts)]
+        return pa.concat_arrays([
+            pa.StructArray.from_arrays([pa.array(_nodes(sets)), as_lists(sets, pa.int64())], ["node", "s"]) for sets in parts
+        ])
 
     return shingles
 
@@ -101,9 +113,9 @@ def similar_groups(docs: DataFrame, id_col: str, text_col: str, words: int = 5,
         ids = written(
             pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select("node", "id"), "pairs"
         )
-        # min(id) names one text of the node even if rows repeat the id.
-        sets = texts.join(ids, "id").select("node", _shingles(words)("text").alias("s")).dropDuplicates(["node"])
-        sets = written(sets, "sets")
+        sets = texts.join(ids, "id").select("node", _shingles(words)("text").alias("of"))
+        # Rows that repeat an id may hold texts of other nodes.
+        sets = written(sets.filter("of.node = node").select("node", "of.s").dropDuplicates(["node"]), "sets")
         common = F.size(F.array_intersect("x.s", "y.s"))
         return written(
             pairs.join(sets.alias("x"), F.col("a") == F.col("x.node"))
@@ -122,9 +134,30 @@ def similar_groups(docs: DataFrame, id_col: str, text_col: str, words: int = 5,
     )
     roots = connected_components(links)
 
-    labelled = members.filter("node != center").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    mixed = labelled.groupBy("signature").agg(F.min("root").alias("r"), F.max("root").alias("q")).filter("r < q").select("signature")
-    rest = written(labelled.join(mixed, "signature").join(nodes.drop("id"), "node"), "rest")
+    def mixed(held: DataFrame) -> DataFrame:
+        """The members of buckets that hold several components."""
+        several = held.groupBy("signature").agg(F.min("root").alias("_r"), F.max("root").alias("_q")).filter("_r < _q").select("signature")
+        return written(held.join(several, "signature"), "rest")
+
+    def rooted(held: DataFrame, roots: DataFrame) -> DataFrame:
+        return held.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+    rest = mixed(rooted(members.filter("node != center").select("signature", "node"), roots))
+    sketches = nodes.drop("id")
+    for turn in range(_MORE_CENTERS):
+        # Every bucket has a centre of its own, so that one group has many.
+        centers = rest.groupBy("signature").agg(F.min_by("node", F.xxhash64("node", "signature", F.lit(turn))).alias("node"))
+        centers = rest.join(centers, ["signature", "node"]).join(sketches, "node")
+        found = linked(
+            rest.join(sketches, "node").alias("x").join(centers.alias("y"), (F.col("x.signature") == F.col("y.signature")) & (F.col("x.root") != F.col("y.root")) & _may_link(percent))
+            .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
+            .distinct()
+        )
+        links = links.unionByName(found)
+        roots = connected_components(links)
+        rest = mixed(rooted(rest.drop("root"), roots))
+
+    rest = written(rest.join(sketches, "node"), "rest")
     across = (
         rest.alias("x").join(rest.alias("y"), (F.col("x.signature") == F.col("y.signature")) & (F.col("x.root") < F.col("y.root")) & _may_link(percent))
         .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))

@@ -169,10 +169,11 @@ def shard_in_order(docs: DataFrame, text: str, shards: int) -> DataFrame:
     which the rows are stored, nearly equal in bytes of text.
 
     A row's position is the rows of earlier files plus its row in its own.
-    Units are equal ranges of positions.
+    Units are equal ranges of positions. Columns of ``docs`` that have the two
+    new names are replaced.
     """
     file, row = _stored_order(docs)
-    names = docs.columns
+    names = [c for c in docs.columns if c not in ("shard", "slot")]
     placed = docs.select("*", file.alias("_file"), row.alias("_row"))
     files = placed.groupBy("_file").agg(F.count("*").alias("_rows"))
     earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
@@ -191,8 +192,10 @@ def shard_in_order(docs: DataFrame, text: str, shards: int) -> DataFrame:
     units = placed.groupBy(F.col("_unit").alias("unit")).agg(F.sum(size).alias("size"), F.min("_position").alias("first"))
     units = written(units, "shards")
     cuts = cut_units(units.select("unit", "size"), shards).join(units.select("unit", "first"), "unit")
-    cuts = cuts.withColumn("first", F.min("first").over(Window.partitionBy("shard")))
+    cuts = cuts.select(
+        F.col("unit").alias("_cut"), F.col("shard").alias("_shard"), F.min("first").over(Window.partitionBy("shard")).alias("_first")
+    )
     # At most UNITS rows.
-    return placed.join(F.broadcast(cuts), F.col("_unit") == F.col("unit")).select(
-        *names, "shard", (F.col("_position") - F.col("first")).alias("slot")
+    return placed.join(F.broadcast(cuts), F.col("_unit") == F.col("_cut")).select(
+        *names, F.col("_shard").alias("shard"), (F.col("_position") - F.col("_first")).alias("slot")
     )
