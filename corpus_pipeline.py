@@ -19,32 +19,52 @@ from stratum.llm.sharding import shard_in_order
 from stratum.sources.tables import read_table
 
 
+# The least posterior probability with which a text is in a known language.
+MIN_LANGUAGE_SCORE = 0.5
+
+
+def _apart(docs: DataFrame, *columns: str) -> DataFrame:
+    """Whole rows as the struct ``document``, beside the columns that a stage
+    reads, so that no column of the table can clash with those that it adds."""
+    return docs.select(F.struct("*").alias("document"), *columns)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops texts in no language: absent ones and those without a letter."""
+    """Drops texts in no language: absent ones, those without a letter and
+    those that the model gives no language more than half a chance. Where no
+    document names its language, every text with a letter stays."""
     model = train_language_model(docs, "text", "lang", "doc_id")
-    return identify_language(docs, "text", model).filter(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = identify_language(_apart(docs, "text"), "text", model)
+    return found.filter((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select("document.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps the smallest id of each group of near-duplicates: texts linked by
-    a similarity of 0.8 or more between sets of five-word shingles."""
-    groups = similar_groups(docs, "doc_id", "text", words=5, percent=80)
-    copies = written(groups.filter("doc_id != component_id").select(F.col("doc_id").alias("_copy")), "copies")
-    return docs.join(copies, F.col("doc_id") == F.col("_copy"), "left_anti")
+    a similarity of 0.8 or more between sets of five-word shingles. Rows equal
+    in id and text count once."""
+    groups = written(similar_groups(docs, "doc_id", "text", words=5, percent=80), "copies")
+    copies = groups.filter("doc_id != component_id").select(F.col("doc_id").alias("_copy")).distinct()
+    kept = docs.join(copies, F.col("doc_id") == F.col("_copy"), "left_anti")
+    # Only rows whose id is repeated pass a shuffle as a whole.
+    repeated = groups.groupBy(F.col("doc_id").alias("_id")).count().filter("count > 1").select("_id")
+    again = F.col("doc_id").eqNullSafe(F.col("_id"))
+    return kept.join(repeated, again, "left_anti").unionByName(kept.join(repeated, again, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that hold ten consecutive words of a benchmark item, or
     all of a shorter one."""
-    found = find_passages(docs, "text", read_table(spark, tables_dir, "benchmark"), "item_id", "text")
-    return found.filter("passages.n_hit = 0").select(docs.columns)
+    found = find_passages(_apart(docs, "text"), "text", read_table(spark, tables_dir, "benchmark"), "item_id", "text")
+    return found.filter("passages.n_hit = 0").select("document.*")
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Stores the documents in the order of a mixture, in which every source
     keeps its weight, the square root of its size, at any point."""
-    mixed = mix_sources(docs, "source", "doc_id")
-    return mixed.repartitionByRange("mix_slot", "mix_row").sortWithinPartitions("mix_slot", "mix_row").select(docs.columns)
+    mixed = mix_sources(_apart(docs, "source", "doc_id"), "source", "doc_id")
+    return mixed.repartitionByRange("mix_slot", "mix_row").sortWithinPartitions("mix_slot", "mix_row").select("document.*")
 
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
