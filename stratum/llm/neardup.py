@@ -67,12 +67,14 @@ def _sketch(size: int, percent: int):
 def _shingles(size: int):
     @F.arrow_udf("node bigint, s array<bigint>")
     def shingles(texts: pa.Array) -> pa.Array:
-        parts = [shingle_sets(part, size) for part in text_slices(texts)]
-        return pa.concat_arrays([
-            pa.StructArray.from_arrays([pa.array(_nodes(sets)), as_lists(sets, pa.int64())], ["node", "s"]) for sets in parts
-        ])
+        parts = []
+        for part in text_slices(texts):
+            sets = shingle_sets(part, size)
+            parts.append(pa.StructArray.from_arrays([pa.array(_nodes(sets)), as_lists(sets, pa.int64())], ["node", "s"]))
+        return pa.concat_arrays(parts)
 
-    return shingles
+    # Spark would otherwise work out the sets once more for a filter on them.
+    return shingles.asNondeterministic()
 
 
 def _may_link(percent: int) -> Column:
