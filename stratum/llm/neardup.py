@@ -4,8 +4,8 @@ Candidates come from PartEnum signatures and every link is verified on the
 whole shingle sets. Texts with equal sets count as one node, so copies never
 meet each other. A bucket (the nodes that share a signature) is first joined
 only with its smallest node. Buckets that still hold several components are
-joined with one further node each, twice: a large group is connected by few of
-its pairs. Only then are the pairs between different components of one bucket
+joined with one further node each: a large group is connected by few of its
+pairs. Only then are the pairs between different components of one bucket
 joined. All joins are behind two exact bounds on the similarity: the set sizes
 and a parity sketch.
 """
@@ -25,8 +25,6 @@ from stratum.llm.shingles import mix, shingle_sets
 # 64-bit words of the parity sketch.
 _PARITY_WORDS = 16
 _PARITY = [f"p{i}" for i in range(_PARITY_WORDS)]
-# Further nodes that buckets of several components are joined with.
-_MORE_CENTERS = 2
 
 
 def _parities(sets: list[np.ndarray]) -> np.ndarray:
@@ -146,19 +144,16 @@ def similar_groups(docs: DataFrame, id_col: str, text_col: str, words: int = 5,
 
     rest = mixed(rooted(members.filter("node != center").select("signature", "node"), roots))
     sketches = nodes.drop("id")
-    for turn in range(_MORE_CENTERS):
-        # Every bucket has a centre of its own, so that one group has many.
-        centers = rest.groupBy("signature").agg(F.min_by("node", F.xxhash64("node", "signature", F.lit(turn))).alias("node"))
-        centers = rest.join(centers, ["signature", "node"]).join(sketches, "node")
-        found = linked(
-            rest.join(sketches, "node").alias("x").join(centers.alias("y"), (F.col("x.signature") == F.col("y.signature")) & (F.col("x.root") != F.col("y.root")) & _may_link(percent))
-            .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
-            .distinct()
-        )
-        links = links.unionByName(found)
-        roots = connected_components(links)
-        rest = mixed(rooted(rest.drop("root"), roots))
-
+    # Every bucket has a centre of its own, so that one group has many.
+    centers = rest.groupBy("signature").agg(F.min_by("node", F.xxhash64("node", "signature")).alias("node"))
+    centers = rest.join(centers, ["signature", "node"]).join(sketches, "node")
+    starred = (
+        rest.join(sketches, "node").alias("x").join(centers.alias("y"), (F.col("x.signature") == F.col("y.signature")) & (F.col("x.root") != F.col("y.root")) & _may_link(percent))
+        .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
+        .distinct()
+    )
+    links = links.unionByName(linked(starred))
+    rest = mixed(rooted(rest.drop("root"), connected_components(links)))
     rest = written(rest.join(sketches, "node"), "rest")
     across = (
         rest.alias("x").join(rest.alias("y"), (F.col("x.signature") == F.col("y.signature")) & (F.col("x.root") < F.col("y.root")) & _may_link(percent))
