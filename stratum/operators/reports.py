@@ -34,6 +34,9 @@ def _partials(measure: str = DELAY) -> list[Column]:
     ]
 
 
+_PARTIAL_NAMES = ("voos", "_delay_sum", "_delay_n", "_late", "_on_time", "_measured", "_cancelled")
+
+
 def _mean_delay() -> Column:
     return rounded_mean(F.col("_delay_sum"), F.col("_delay_n")).alias("atraso_medio_min")
 
@@ -55,6 +58,12 @@ def delay_summary(wide: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
     return wide.groupBy(*keys).agg(*_partials())
 
 
+def report_sums(wide: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group the sums that the delay reports are made of. They can be added
+    to and subtracted from each other."""
+    return wide.groupBy(*keys).agg(*[F.coalesce(p, F.lit(0).cast("bigint")).alias(p_name) for p, p_name in zip(_partials(), _PARTIAL_NAMES)])
+
+
 def top_groups(df: DataFrame, measure: str, keys: Sequence[str], k: int, descending: bool = True) -> DataFrame:
     """The ``k`` groups with the highest (or lowest) rounded measure, NULLs
     last; group keys break ties so the result is repeatable."""

@@ -102,6 +102,12 @@ def airport_dimension(spark: SparkSession, tables_dir: str, clock: dt.datetime |
     return M.airport_dimension(bronze, read_table(spark, tables_dir, AIRPORT_REGISTRY), run_clock(bronze, clock))
 
 
+def wide_of(spark: SparkSession, tables_dir: str, silver: DataFrame) -> DataFrame:
+    """The wide flight table of given silver flights."""
+    made = M.flight_fact(silver, carriers(spark, tables_dir), read_table(spark, tables_dir, FLIGHT_CODES), F.lit(None))
+    return M.wide_table(made, read_table(spark, tables_dir, AIRPORT_REGISTRY))
+
+
 def fact(spark: SparkSession, tables_dir: str, clock: dt.datetime | None = None) -> DataFrame:
     bronze = bronze_flights(spark, tables_dir)
     silver = FL.silver_flights(bronze, run_clock(bronze, clock))
