@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stratum.functions.numeric import rounded_percent
 from stratum.operators import flights as FL
@@ -46,6 +46,18 @@ def counted_flights(rows: DataFrame, names: DataFrame) -> DataFrame:
     )
 
 
+def start_with_disk_state(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a query whose state lies on the executors' disks, not in their
+    heaps. A query keeps the store that was set when it started; the session's
+    own setting is put back."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
 def start_punctuality_stream(
     spark: SparkSession,
     source_dir: str,
@@ -67,15 +79,8 @@ def start_punctuality_stream(
 
     writer = agg.writeStream.outputMode("complete").foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    # Repeats may arrive at any time, so every identity stays in the state: on
-    # the executors' disks, not in their heaps. A query keeps the store that
-    # was set when it started; the session's own setting is put back.
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set(STATE_STORE, before)
+    # Repeats may arrive at any time, so every identity stays in the state.
+    return start_with_disk_state(spark, writer)
 
 
 def read_punctuality(spark: SparkSession, sink_dir: str) -> DataFrame:

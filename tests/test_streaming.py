@@ -3,9 +3,12 @@
 from pyspark.sql import functions as F
 
 from stratum.operators import flights as FL
+from stratum.operators import reports as R
 from stratum.plans import flights, quotes
 from stratum.sources.tables import read_table
 from stratum.streaming import candles as SC
+from stratum.streaming import corrections as SX
+from stratum.streaming import delays as SD
 from stratum.streaming import punctuality as SP
 from stratum.streaming import quarantine as SQ
 from tests.compare import rows_of_spark
@@ -56,6 +59,45 @@ def test_punctuality_stream_restart(spark, sf_tables, scratch):
     _same(got, want, ["nome_companhia", "voos", "pontuais", "medidos"])
 
 
+def test_delay_stream_restart(spark, odd_tables, scratch):
+    f = read_table(spark, odd_tables, "flight_records")
+    for start, stop in ((0, 2), (2, 4)):
+        _land(f, f"{scratch}/src", 4, start, stop)
+        SD.start_delay_stream(spark, f"{scratch}/src", f"{scratch}/sink", f"{scratch}/ck", max_files_per_trigger=1).awaitTermination()
+    measured = flights.fact(spark, odd_tables).filter("icao_origem is not null and partida_real is not null and atraso_partida_min is not null")
+    hour = F.date_trunc("hour", F.col("partida_real").cast("timestamp")).cast("timestamp_ntz")
+    # A flight is in the windows that start in its hour and the two before.
+    starts = F.explode(F.transform(F.array(*[F.lit(n) for n in range(3)]), lambda n: hour - F.make_dt_interval(hours=n)))
+    want = R.delay_summary(measured.withColumn("inicio", starts), ["icao_origem", "inicio"])
+    want = want.select("icao_origem", "inicio", "voos", R._mean_delay(), R._pct_late())
+    _same(SD.read_delays(spark, f"{scratch}/sink"), want, want.columns)
+
+
+def test_correction_stream_whichever_side_comes_first(spark, scratch):
+    def row(number, load, left, status="REALIZADO", planned="2025-02-01 08:00:00"):
+        return (None, number, "0", "N", "SBGR", "SBSP", planned, left, "null", None, status, "N/A", "f.csv", f"2025-03-0{load} 00:00:00")
+
+    def land(rows, side, name):
+        names = [c for c in FL.BRONZE_COLUMNS]
+        df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in names)).withColumn("_ingerido_em", F.col("_ingerido_em").cast("timestamp"))
+        df.write.parquet(f"{scratch}/{side}/{name}")
+
+    def run():
+        SX.start_correction_stream(spark, f"{scratch}/first", f"{scratch}/later", f"{scratch}/sink", f"{scratch}/ck").awaitTermination()
+
+    at8, at9 = "2025-02-01 08:10:00", "2025-02-01 09:00:00"
+    land([row("1", 2, at9), row("1", 2, at9), row("2", 2, at8)], "later", "a")
+    land([row("4", 1, at8)], "first", "a")
+    run()
+    land([row("1", 1, at8), row("1", 1, at8), row("2", 1, at8), row("3", 1, at8, planned="null")], "first", "b")
+    land([row("4", 2, None, "CANCELADO"), row("4", 1, at9), row("3", 2, at9, planned="null")], "later", "b")
+    run()
+    got = SX.read_corrections(spark, f"{scratch}/sink").collect()
+    assert sorted((r.numero_voo, r.situacao_depois, r.partida_real_antes.hour, r.partida_real_depois and r.partida_real_depois.hour) for r in got) == [
+        ("1", "REALIZADO", 8, 9), ("4", "CANCELADO", 8, None)
+    ]
+
+
 def test_candle_stream_restart_and_late_old_snapshot(spark, sf_tables, scratch):
     q = read_table(spark, sf_tables, "quote_lines")
     newest_first = F.col("_ingested_date") == q.agg(F.max("_ingested_date")).scalar()
