@@ -54,7 +54,7 @@ def landed_raw_gate(spark: SparkSession, manifest: DataFrame, years: tuple[int,
         return all_years
     lines = lines.withColumn("_path", L.same_spelling(F.col("_path")))
     bad_lines = (
-        lines.join(F.broadcast(files.withColumnRenamed("path", "_path")), "_path")
+        lines.join(files.withColumnRenamed("path", "_path"), "_path")
         .filter(QP.raw_line_violation(F.col("content")).isNotNull())
         .select("year")
     )
@@ -80,7 +80,7 @@ def landed_raw_violations(spark: SparkSession, manifest: DataFrame) -> DataFrame
     bad = lines.withColumn("v", QP.raw_line_violation(F.col("content"))).filter(F.col("v").isNotNull())
     failing_files = bad.select("_path").distinct()
     splits = (
-        lines.join(F.broadcast(failing_files), "_path", "left_semi")
+        lines.join(failing_files, "_path", "left_semi")
         .groupBy("_path", "_block")
         .agg(F.min("_id").alias("_first_id"), F.count(F.lit(1)).alias("_n"))
     )
@@ -319,10 +319,10 @@ def refresh_candles(
     and tickers left without valid quotes, keep their candles. Returns the
     candles written."""
     paths = quote_layer_paths(lake_root)
-    candles = QP.candles_from_silver(read_silver(spark, paths["silver"]), prefixes, run_id, F.current_timestamp())
-    write_candles(candles, paths["gold"])
-    tickers = candles.select("ticker").distinct()
-    return spark.read.parquet(paths["gold"]).join(tickers, "ticker", "left_semi")
+    loaded_at = F.lit(dt.datetime.now(dt.timezone.utc))
+    write_candles(QP.candles_from_silver(read_silver(spark, paths["silver"]), prefixes, run_id, loaded_at), paths["gold"])
+    # A written ticker's candles all carry this run's load time.
+    return spark.read.parquet(paths["gold"]).filter(F.col("_ingested_at") == loaded_at)
 
 
 # Column comments of the flight layers, in the language of their columns.
@@ -333,7 +333,7 @@ FLIGHT_COMMENTS = {
     "numero_voo": "Número do voo como publicado, com zeros à esquerda",
     "codigo_di": "Código de autorização do voo (dígito identificador)",
     "descricao_di": "Significado do código de autorização",
-    "codigo_tipo_linha": "Código do tipo de linha: N e C são domésticas, I e G internacionais",
+    "codigo_tipo_linha": "Letra que separa voos domésticos (N, C) de internacionais (I, G)",
     "descricao_tipo_linha": "Significado do código do tipo de linha",
     "escopo_voo": "Alcance do voo pelo tipo de linha: doméstico, internacional ou não classificado",
     "icao_origem": "Código ICAO do aeródromo de onde o voo parte",
@@ -353,8 +353,8 @@ FLIGHT_COMMENTS = {
     "chegada_real_data": "Dia em que o voo chegou de fato",
     "chegada_real_hora": "Horário local (HH:mm) em que o voo chegou de fato",
     "hora_partida_prevista": "Hora do dia, de 0 a 23, da partida programada",
-    "dia_semana": "Dia da semana da partida programada",
-    "mes_referencia": "Primeiro dia do mês da partida programada",
+    "dia_semana": "Nome do dia em partida_prevista_data, sem acento",
+    "mes_referencia": "partida_prevista_data truncada ao mês, para os relatórios mensais",
     "atraso_partida_min": "Minutos inteiros entre a partida programada e a real; nulo quando não há como medir",
     "atraso_chegada_min": "Minutos inteiros entre a chegada programada e a real; nulo quando não há como medir",
     "minutos_recuperados": "Minutos de atraso na partida que o voo compensou até a chegada",
@@ -414,11 +414,8 @@ FLIGHT_COMMENTS = {
     "pais_destino": "Se o voo chega ao Brasil ou ao exterior",
     "rota_municipios": "Trecho voado, com as cidades de origem e destino",
 }
-# The fact joins the airport dimension by these columns.
-FACT_COMMENTS = FLIGHT_COMMENTS | {
-    "icao_origem": "Código ICAO do aeroporto de partida; refere-se a gold.dim_aeroporto",
-    "icao_destino": "Código ICAO do aeroporto de chegada; refere-se a gold.dim_aeroporto",
-}
+# The fact's airport codes lead to the airport dimension.
+FACT_COMMENTS = FLIGHT_COMMENTS | {c: f"{FLIGHT_COMMENTS[c]} (chave de gold.dim_aeroporto)" for c in ("icao_origem", "icao_destino")}
 
 # One-line description of each flight table, recorded as its table comment.
 TABLE_COMMENTS = {
