@@ -25,10 +25,12 @@ from stratum.operators import contract as K
 from stratum.operators import flights as FL
 from stratum.operators import modeling as M
 from stratum.operators import quotes as QU
+from stratum.operators import reloads as RL
 from stratum.operators.candles import normalize_prefixes
 from stratum.operators.dedupe import newest_snapshot
 from stratum.plans import ingest as I
 from stratum.plans import quotes as QP
+from stratum.session import new_work_dir
 from stratum.sources import landing as L
 from stratum.sources import writers as W
 
@@ -243,19 +245,17 @@ def reload_silver_years(
     )
 
 
-def quote_load_failures(spark: SparkSession, manifest: DataFrame, years: tuple[int, int]) -> DataFrame:
-    """Why years of landed quote files fail to load: one row per file and
-    violation with the number of its lines and the first of them.
-
-    All tests run, also those that a load would not reach. Lines that fail the
-    raw gate are not tested further, and neither are older snapshots of a year.
-    A year without a row loads.
-    """
+def _judged_lines(spark: SparkSession, manifest: DataFrame, years: tuple[int, int]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The years' landed files; their lines with ``_tests``, the violations
+    found in each; and per split of a file, the lines before it, from which
+    line numbers follow. Lines that fail the raw gate are not tested further,
+    and neither are older snapshots of a year."""
     files = manifest.select(
         L.same_spelling(F.col("path")).alias("_path"),
         F.regexp_extract(L.file_name("source_file"), r"COTAHIST_A(\d{4})", 1).try_cast("int").alias("year"),
         "source_file",
         F.date_format("ingested_at", "yyyy-MM-dd_HH-mm-ss").alias("ingested_date"),
+        "ingested_at",
     ).filter(F.col("year").between(*years))
     files = files.withColumn("_newest", F.col("ingested_date") == F.max("ingested_date").over(Window.partitionBy("year")))
     lines = L.scan_lines(spark, L.manifest_paths(manifest)).withColumns(
@@ -281,13 +281,28 @@ def quote_load_failures(spark: SparkSession, manifest: DataFrame, years: tuple[i
     )
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
+    return files, typed.select(*lines.columns, tests.alias("_tests")), splits
+
+
+def _line_number() -> Column:
+    return F.col("_before") + F.col("_id") - F.col("_first") + 1
+
+
+def quote_load_failures(spark: SparkSession, manifest: DataFrame, years: tuple[int, int]) -> DataFrame:
+    """Why years of landed quote files fail to load: one row per file and
+    violation with the number of its lines and the first of them.
+
+    All tests run, also those that a load would not reach. A year without a
+    row loads.
+    """
+    files, lines, splits = _judged_lines(spark, manifest, years)
     failing = (
-        typed.select("_path", "_block", "_id", F.explode(tests).alias("_test"))
+        lines.select("_path", "_block", "_id", F.explode("_tests").alias("_test"))
         .groupBy("_path", "_block", "_test")
         .agg(F.count("*").alias("lines"), F.min("_id").alias("_id"))
         .join(splits, ["_path", "_block"])
         .groupBy("_path", "_test")
-        .agg(F.sum("lines").alias("lines"), F.min(F.col("_before") + F.col("_id") - F.col("_first") + 1).alias("first_line"))
+        .agg(F.sum("lines").alias("lines"), F.min(_line_number()).alias("first_line"))
         .join(files, "_path")
         .select("year", "source_file", "ingested_date", "_test.*", "lines", "first_line")
     )
@@ -308,6 +323,50 @@ def quote_load_failures(spark: SparkSession, manifest: DataFrame, years: tuple[i
     return failing
 
 
+def load_sound_quotes(
+    spark: SparkSession,
+    manifest: DataFrame,
+    lake_root: str,
+    years: tuple[int, int],
+    run_id: str = QP.DEFAULT_RUN_ID,
+    loaded_at: dt.datetime | None = None,
+) -> DataFrame:
+    """Load the sound trade lines of every year into silver and set bad lines
+    aside, where ``load_quote_years`` would stop the year.
+
+    A line is bad if ``quote_load_failures`` counts it. Each year uses its
+    newest files. ``quarantine/cotacoes_historicas`` holds every bad line with
+    its file, number and violations, by year and load time: loading a file
+    again replaces its lines. A year without a sound line writes no quotes.
+    Returns the quotes loaded and the lines quarantined per year with a file.
+    """
+    files, lines, splits = _judged_lines(spark, manifest, years)
+    lines = lines.filter("_newest").join(files.drop("_newest"), "_path")
+    quarantine = f"{lake_root.rstrip('/')}/quarantine/cotacoes_historicas"
+    bad = lines.filter(F.size("_tests") > 0).join(splits, ["_path", "_block"]).select(
+        "year", "source_file", F.col("ingested_date").alias("_ingested_date"), _line_number().alias("line_no"), "content",
+        F.col("_tests.violation").alias("violations"),
+    )
+    W.write_partitions(bad, quarantine, ["year", "_ingested_date"])
+    sound = lines.filter(F.col("_tested") & (F.size("_tests") == 0)).select(
+        "content", "year", F.col("ingested_at").alias("_ingested_at"), F.col("source_file").alias("_source_file")
+    )
+    clock = F.lit(loaded_at).cast("timestamp") if loaded_at else F.current_timestamp()
+    silver = quote_layer_paths(lake_root)["silver"]
+    write_silver_years(QU.silver_quotes(sound, F.lit(run_id), clock, F.lit(None).cast("string")), silver)
+
+    def rows(path: str, schema: str, name: str) -> DataFrame:
+        return spark.read.schema(schema).parquet(path).groupBy("year").agg(F.count("*").alias(name))
+
+    newest = files.filter("_newest").select("year", F.col("ingested_date").alias("_ingested_date")).distinct()
+    set_aside = spark.read.schema("line_no bigint, year int, _ingested_date string").parquet(quarantine)
+    return (
+        newest.join(rows(silver, "ticker string, year int", "loaded"), "year", "left")
+        .join(set_aside.join(newest, ["year", "_ingested_date"], "left_semi").groupBy("year").agg(F.count("*").alias("quarantined")), "year", "left")
+        .select("year", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("loaded", "quarantined")])
+    )
+
+
 def refresh_candles(
     spark: SparkSession,
     lake_root: str,
@@ -551,12 +610,47 @@ def data_dictionary(spark: SparkSession, lake_root: str) -> DataFrame:
 RUN_CLOCKS = ("_ingerido_em", "_transformado_em", "_processado_em", "_quarentenado_em")
 
 
-def flight_layer_changes(spark: SparkSession, before_root: str, after_root: str) -> DataFrame:
+# Tables that follow from the silver flights, which stand first.
+DERIVED_FLIGHT_TABLES = ("silver.vra", "silver.vra_quarentena", "gold.dim_aeroporto", "gold.fato_voos", "gold.obt_voos")
+
+
+def publish_flights(
+    spark: SparkSession, vra: DataFrame, registry: DataFrame, carriers: DataFrame, codes: DataFrame, lake_root: str, run_at: Column
+) -> None:
+    """Write silver flights and every table that follows from them."""
+    vra = _publish(spark, vra, lake_root, "silver.vra", FLIGHT_COMMENTS)
+    _publish(spark, K.quarantine(K.flag_references(vra, registry, carriers), run_at), lake_root, "silver.vra_quarentena", FLIGHT_COMMENTS)
+    _publish(spark, M.airport_dimension(vra, registry, run_at), lake_root, "gold.dim_aeroporto", FLIGHT_COMMENTS)
+    fato = _publish(spark, M.flight_fact(vra, carriers, codes, run_at), lake_root, "gold.fato_voos", FACT_COMMENTS)
+    _publish(spark, M.wide_table(fato, registry), lake_root, "gold.obt_voos", FLIGHT_COMMENTS)
+
+
+def carry_reloads(
+    spark: SparkSession, loads: DataFrame, registry: DataFrame, carriers: DataFrame, codes: DataFrame, lake_root: str
+) -> None:
+    """Merge later ``loads`` of monthly files, bronze rows, into the lake's
+    silver flights and bring every table that follows from them up to date.
+
+    The newest load of each flight wins, so loads may come together, one by
+    one or again. The merged flights are written beside the lake's first, since
+    a table can't be replaced while it is read; a run that stops can start anew.
+    """
+    stored = spark.read.parquet(table_path(lake_root, "silver.vra"))
+    run_at = loads.agg(F.max("_ingerido_em")).scalar()
+    # A load that comes again replaces itself; loads are few.
+    again = loads.select("_arquivo_origem", "_ingerido_em").distinct()
+    others = stored.join(F.broadcast(again), ["_arquivo_origem", "_ingerido_em"], "left_anti").select(*stored.columns)
+    beside = f"{new_work_dir(spark, 'reloads')}/vra"
+    W.refresh_table(RL.newest_loads(others.unionByName(FL.silver_flights(loads, run_at))), beside)
+    publish_flights(spark, spark.read.parquet(beside), registry, carriers, codes, lake_root, run_at)
+
+
+def flight_layer_changes(spark: SparkSession, before_root: str, after_root: str, names: Iterable[str] = FLIGHT_TABLES) -> DataFrame:
     """Per flight table, how its rows differ between two lakes: rows before and
     after, new and vanished ones. Repeated rows count as often as they are left
     over; NULLs are equal; the run clocks are not compared."""
     changes = []
-    for name in FLIGHT_TABLES:
+    for name in names:
         before, after = (spark.read.parquet(table_path(root, name)).drop(*RUN_CLOCKS) for root in (before_root, after_root))
         sides = before.withColumn("_after", F.lit(0)).unionByName(after.withColumn("_after", F.lit(1)), allowMissingColumns=True)
         rows = sides.groupBy(*[c for c in sides.columns if c != "_after"]).agg(

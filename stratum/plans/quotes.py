@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from stratum.operators import candles as C
 from stratum.operators import quotes as QU
+from stratum.operators import peers as PE
 from stratum.operators.dedupe import keep_one_per_key, newest_snapshot
 from stratum.sources.tables import QUOTE_LINES, read_table
 
@@ -436,3 +437,8 @@ def quote_volume_spikes(spark: SparkSession, tables_dir: str, window: int = 20,
 def ticker_risk_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Volatility, beta and deepest fall of every ticker."""
     return C.risk_profile(_daily(spark, tables_dir))
+
+
+def ticker_peers(spark: SparkSession, tables_dir: str, k: int = 5, min_days: int = 60) -> DataFrame:
+    """For each ticker the others whose daily returns move most like its own."""
+    return PE.ticker_peers(_daily(spark, tables_dir), k, min_days)

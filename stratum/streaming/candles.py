@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stratum.operators import candles as C
 from stratum.operators import quotes as QU
+from stratum.operators.alerts import ticker_alerts
 from stratum.streaming.sources import QUOTE_BRONZE_SCHEMA, quote_stream
 
 CANDLE_OUTPUT = ["ticker", "timeframe", "time", "tipo_mercado", "open", "high", "low", "close", "volume_total"]
@@ -99,13 +100,28 @@ def start_candle_stream(
     return writer.start()
 
 
-def read_candles(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Current daily and monthly candles: each year's newest version."""
+def read_daily_candles(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Current daily candles: each year's newest version."""
     versions = spark.read.parquet(f"{state_dir}/versions").groupBy("year").agg(F.max("version").alias("version"))
     daily_all = spark.read.schema(
         "ticker string, timeframe string, time date, tipo_mercado string, open decimal(18,2), high decimal(18,2), "
         "low decimal(18,2), close decimal(18,2), volume_total decimal(38,2), year int, version bigint"
     ).parquet(f"{state_dir}/daily")
     # One row per file year: broadcast into the semi-join that picks versions.
-    daily = daily_all.join(F.broadcast(versions), ["year", "version"], "left_semi").withColumn("_ingested_at", F.lit(None).cast("timestamp")).withColumn("_dag_run_id", F.lit(None).cast("string"))
+    return daily_all.join(F.broadcast(versions), ["year", "version"], "left_semi")
+
+
+def read_candles(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Current daily and monthly candles."""
+    daily = read_daily_candles(spark, state_dir).withColumns(
+        {"_ingested_at": F.lit(None).cast("timestamp"), "_dag_run_id": F.lit(None).cast("string")}
+    )
     return C.all_candles(daily).select(*CANDLE_OUTPUT)
+
+
+def read_ticker_alerts(spark: SparkSession, state_dir: str, silent_days: int = 10, falls: int = 5) -> DataFrame:
+    """Alerts on tickers that stopped trading or keep falling, as of the lines
+    that have arrived. Lines come in any order, and one line can end another
+    ticker's gap or start it, so alerts follow from the current candles and
+    those that later lines disprove are gone."""
+    return ticker_alerts(read_daily_candles(spark, state_dir), silent_days, falls)

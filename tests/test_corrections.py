@@ -11,6 +11,7 @@ from stratum.operators import modeling as M
 from stratum.operators import reloads as RL
 from stratum.operators import reports as R
 from stratum.plans import corrections as CO
+from stratum.plans import pipelines as P
 
 BRONZE = ", ".join(f"{c} {'timestamp' if c == '_ingerido_em' else 'string'}" for c in FL.BRONZE_COLUMNS)
 
@@ -61,3 +62,26 @@ def test_report_follows_loads_in_any_order(spark, scratch, to_wide, order):
         stored = got.filter(F.col(f"voos_{name}") > 0).select(*CO.GROUP, *[f"{m}_{name}" for m in ("voos", "atraso_medio", "pct_atrasados", "pct_cancelados")])
         assert _figures(stored) == _figures(fresh)
     assert _figures(spark.read.parquet(f"{scratch}/silver").select(FL.SILVER_COLUMNS)) == _figures(merged.select(FL.SILVER_COLUMNS))
+
+
+def test_reloads_reach_every_table_of_a_lake(spark, scratch):
+    carriers = spark.createDataFrame([("TAM", "Uma", "nacional", "ATIVA")], "icao string, razao_social string, origem_cadastro string, situacao string")
+    codes = spark.createDataFrame([], "dominio string, codigo string, descricao string")
+    airports = spark.createDataFrame([("SBGR", "Um", "Guarulhos", "SP")], "icao string, nome string, municipio string, uf string")
+    first = _rows("a", 1, 1) + _rows("b", 1, 1)
+    loads = [_rows("a", 5, 2), _rows("a", 9, 4), _rows("b", 7, 3) + _rows("c", 7, 3)]
+
+    def silver(rows):
+        return FL.silver_flights(spark.createDataFrame(rows, BRONZE), F.lit(None).cast("timestamp"))
+
+    def publish(rows, name):
+        P.publish_flights(spark, rows, airports, carriers, codes, f"{scratch}/{name}", F.current_timestamp())
+
+    publish(RL.newest_loads(silver(first + sum(loads, []))), "fresh")
+    for name, order in (("together", [[0, 1, 2]]), ("apart", [[2], [1], [0], [1]])):
+        publish(silver(first), name)
+        for step in order:
+            arriving = spark.createDataFrame(sum((loads[i] for i in step), []), BRONZE)
+            P.carry_reloads(spark, arriving, airports, carriers, codes, f"{scratch}/{name}")
+        changes = P.flight_layer_changes(spark, f"{scratch}/fresh", f"{scratch}/{name}", P.DERIVED_FLIGHT_TABLES).collect()
+        assert len(changes) == 5 and all(r.linhas_antes and not r.mudou for r in changes)

@@ -5,6 +5,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from stratum.plans import ingest as I
 from stratum.plans import lake as LK
@@ -92,6 +93,25 @@ def test_load_failures_name_every_violation(spark, scratch):
     assert len(rows) == 10
 
 
+def test_bad_lines_are_set_aside_and_the_rest_loads(spark, scratch):
+    bad = ["01", record(), "", record(close=0), "XX" + " " * 243, record(high=100, volume=100)]
+    files = {2022: bad[:2], 2023: GOOD, 2024: [bad[0], *GOOD[:2], *bad[1:], *GOOD[2:], "99".ljust(245)]}
+    older = _landed(spark, scratch, {2023: [record(ticker="OLD3", volume=1), ""]}, dt.datetime(2024, 2, 1))
+    manifest = older.unionByName(_landed(spark, scratch, files, dt.datetime(2025, 2, 1)))
+    lake, plain = f"{scratch}/lake", f"{scratch}/plain"
+    for _ in range(2):
+        report = P.load_sound_quotes(spark, manifest, lake, (2020, 2025)).collect()
+        assert {tuple(r) for r in report} == {(2022, 0, 2), (2023, 4, 0), (2024, 4, 6)}
+    P.load_quote_years(spark, manifest, plain, 2023, 2023, run_gold=False)
+    columns = ["ticker", "data_pregao", "tipo_mercado", "preco_abertura", "preco_fechamento", "volume_total", "entity_id"]
+    silver = P.read_silver(spark, P.quote_layer_paths(lake)["silver"])
+    years = [sorted(map(tuple, silver.filter(F.col("year") == y).select(columns).collect())) for y in (2023, 2024)]
+    assert years[0] == years[1]
+    quarantine = spark.read.parquet(f"{lake}/quarantine/cotacoes_historicas").filter("year = 2024").orderBy("line_no").collect()
+    assert [(r.line_no, r.content) for r in quarantine] == list(zip((1, 4, 5, 6, 7, 8), bad))
+    assert [r.violations for r in quarantine] == [["bad_width"], ["unparsed"], ["blank"], ["bad_price", "unparsed"], ["bad_type"], ["bad_range"]]
+
+
 def test_loose_partition_folders_are_one_dataset(spark, scratch):
     lake = f"{scratch}/lake"
     spark.range(4).selectExpr("id", "id % 2 AS part").write.partitionBy("part").parquet(f"{lake}/silver")
