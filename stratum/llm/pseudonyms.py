@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime
 import hashlib
 import re
+from bisect import bisect
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 
 _ROUNDS = 8
 _KEPT_PSEUDONYMS = 200_000
+# Characters that are permuted as one number; longer codes change piece by piece.
+_CODE_PIECE = 256
 
 _FIRST_DAY = datetime.date(1900, 1, 1).toordinal()
 _DAYS = datetime.date(2100, 1, 1).toordinal() - _FIRST_DAY
@@ -28,7 +31,9 @@ _CARD = re.compile(r"(?<!\d)(?:\d{13,19}|\d{4}(?:([ -])\d{4})(?:\1\d{4}){1,2}(?:
 _ADDRESS = re.compile(r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)")
 _DATE = re.compile(r"(?<![\d./-])(?:(\d{4})-(\d\d)-(\d\d)|(\d\d)([./])(\d\d)\5(\d{4}))(?![\d]|[./-]\d)")
 _PHONE = re.compile(r"(?<![\w.])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?![\w]|[.-]\d)")
-_MAIL = re.compile(r"[\w.%+-]+@(?:[\w-]+\.)+[^\W\d_]{2,}")
+# A whole run of name characters, an address only with the second part: a long
+# word is passed over once and not tried again from each of its characters.
+_MAIL = re.compile(r"[\w.%+-]+(@(?:[\w-]+\.)+[^\W\d_]{2,})?")
 # An assigned secret: a name for one, then = or :, then 16 characters or more.
 _SECRET = re.compile(r"[=:]\s*[\"']?([A-Za-z0-9_+/-]{16,})")
 _SECRET_NAME = re.compile(r"(?:token|secret|key|passw(?:or)?d|pwd)[\"']?\s*$", re.IGNORECASE)
@@ -142,10 +147,12 @@ class Pseudonymizer:
         spots = [(i, kind) for i, c in enumerate(value) for kind in kinds if c in kind]
         if not spots:
             return None
-        image = self._permutation.permute([k.index(value[i]) for i, k in spots], [len(k) for _, k in spots], inverse)
         changed = list(value)
-        for (i, kind), digit in zip(spots, image):
-            changed[i] = kind[digit]
+        for first in range(0, len(spots), _CODE_PIECE):
+            piece = spots[first : first + _CODE_PIECE]
+            image = self._permutation.permute([k.index(value[i]) for i, k in piece], [len(k) for _, k in piece], inverse)
+            for (i, kind), digit in zip(piece, image):
+                changed[i] = kind[digit]
         return "".join(changed)
 
     def mail(self, value: str, inverse: bool) -> str | None:
@@ -169,7 +176,8 @@ class Pseudonymizer:
 
         if "@" in text:
             for m in _MAIL.finditer(text):
-                look("mail", m.start(), m[0], self.mail)
+                if m[1]:
+                    look("mail", m.start(), m[0], self.mail)
         for m in _SECRET.finditer(text) if "=" in text or ":" in text else ():
             if _SECRET_NAME.search(text, max(0, m.start() - 20), m.start()):
                 look("secret", m.start(1), m[1], self.code)
@@ -183,9 +191,10 @@ class Pseudonymizer:
         # Where two values overlap, the earlier kind in the order above wins.
         taken: list[tuple[int, int, str, str]] = []
         for value in found:
-            if all(value[1] <= t[0] or t[1] <= value[0] for t in taken):
-                taken.append(value)
-        for start, stop, kind, pseudonym in sorted(taken):
+            at = bisect(taken, value)
+            if (at == 0 or taken[at - 1][1] <= value[0]) and (at == len(taken) or value[1] <= taken[at][0]):
+                taken.insert(at, value)
+        for start, stop, kind, pseudonym in taken:
             parts += [text[end:start], pseudonym]
             kinds.append(kind)
             end = stop

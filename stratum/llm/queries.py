@@ -4,6 +4,7 @@ are run with. Each takes ``(spark, tables_dir)`` and covers the whole table."""
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,10 +83,11 @@ def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return identify_language(docs, "text", model).select("doc_id", "held_out", "lang_pred", "score")
 
 
-def pseudonymized_documents(spark: SparkSession, tables_dir: str, key: str = "documents") -> DataFrame:
-    """Every document with pseudonyms for its personal data. Pass a secret
-    ``key``: whoever knows it can reverse them."""
-    return pseudonymize(read_table(spark, tables_dir, "documents").select("doc_id", "text"), "text", key)
+def pseudonymized_documents(spark: SparkSession, tables_dir: str, key: str | None = None) -> DataFrame:
+    """Every document with pseudonyms for its personal data. Whoever knows the
+    ``key`` can reverse them. Pass one to link values across runs; without it,
+    the run draws its own, which nobody learns."""
+    return pseudonymize(read_table(spark, tables_dir, "documents").select("doc_id", "text"), "text", key or secrets.token_hex(32))
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

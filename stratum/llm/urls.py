@@ -1,7 +1,7 @@
 """URL filter: rules by host and path, then a weighted vocabulary.
 
-An Aho-Corasick automaton counts vocabulary terms in host and path. A term
-counts only between boundaries, that is not inside a longer word. One strict
+An Aho-Corasick automaton counts vocabulary terms in the whole URL, also after
+``?`` and where no scheme is given. A term counts only between boundaries, that is not inside a longer word. One strict
 term rejects a URL, and so do several distinct soft ones.
 """
 
@@ -15,14 +15,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Terms that mark a page as unwanted by themselves.
+# Terms that mark a page as unwanted by themselves, in English, Spanish, French and German.
 STRICT_TERMS = (
-    "casino", "casinos", "escorts", "hentai", "malware", "phishing", "porn", "porno", "sportsbook", "spam", "viagra", "warez", "xxx",
+    "camgirls", "casino", "casinos", "escorts", "glücksspiel", "hentai", "kasino", "malware", "milf", "phishing", "porn", "porno", "pornos",
+    "pornografia", "pornhub", "putas", "spam", "spielautomaten", "sportsbook", "tragaperras", "viagra", "warez", "xnxx", "xvideos", "xxx",
 )
 # Terms that do so only together.
 SOFT_TERMS = (
-    "adult", "bet", "bets", "betting", "bonus", "cheap", "cialis", "crack", "dating", "discount", "farm", "free", "keygen", "loan",
-    "loans", "pharmacy", "pill", "pills", "poker", "replica", "sex", "slots", "torrent", "win",
+    "adult", "adulte", "adultos", "apuestas", "bet", "bets", "betting", "bingo", "bonus", "cheap", "cialis", "crack", "cracked", "credito",
+    "dating", "discount", "erotic", "erotik", "erotique", "farm", "farmacia", "free", "gratis", "gratuit", "jackpot", "keygen", "kostenlos",
+    "kredit", "levitra", "loan", "loans", "lottery", "nude", "nudes", "paris-sportifs", "payday", "pharmacie", "pharmacy", "pill", "pills",
+    "poker", "replica", "roulette", "serial", "sex", "sexe", "sexo", "sexy", "slot", "slots", "steroids", "torrent", "torrents", "tramadol",
+    "wetten", "win", "xanax",
 )
 
 
@@ -83,8 +87,8 @@ def judge_urls(
     (``allow`` or ``block``) and the ``terms`` found.
 
     Without a fitting rule the vocabulary decides: one strict term or
-    ``soft_terms`` distinct soft ones block. A URL that is absent or has no
-    ``://`` has an empty host and path and is allowed.
+    ``soft_terms`` distinct soft ones block. A URL without ``://`` has an empty
+    host and path, but its terms count. An absent one is allowed.
     """
     vocabulary = pages.sparkSession.sparkContext.broadcast(UrlVocabulary(strict, soft))
 
@@ -101,7 +105,7 @@ def judge_urls(
         fits = ((F.col("host") == r.host) | F.col("host").endswith(f".{r.host}")) & F.col("path").startswith(r.path)
         rule = F.when(fits, r.host + r.path).otherwise(rule)
         verdict = F.when(fits, r.verdict).otherwise(verdict)
-    found = named.withColumn("_terms", terms(F.lower(F.concat("host", "path"))))
+    found = named.withColumn("_terms", terms(F.lower(F.coalesce(F.col(url), F.lit("")))))
     unwanted = (F.size("_terms.strict") > 0) | (F.size("_terms.soft") >= soft_terms)
     return found.withColumns({
         "rule": rule,
