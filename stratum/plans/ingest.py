@@ -8,6 +8,12 @@ preamble and header lines of delimited files.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,36 +46,65 @@ def read_quote_bronze(spark: SparkSession, bronze_root: str) -> DataFrame:
     return df.select(*QUOTE_BRONZE_COLUMNS)
 
 
+def _file_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lines and SHA-256 of files whose lines arrive in order, each with its
+    line feed. A file's last line feed counts only if its size has room for it."""
+    path, size = None, 0
+    lines = taken = 0
+    digest = hashlib.sha256()
+
+    def finished() -> pa.RecordBatch:
+        if taken == size:
+            digest.update(b"\n")
+        return pa.RecordBatch.from_pydict({"_path": [path], "lines": [lines], "bytes": [size], "sha256": [digest.hexdigest()]})
+
+    for batch in batches:
+        paths, content = batch.column("_path"), batch.column("line")
+        ends = np.frombuffer(content.buffers()[1], np.int32)[content.offset : content.offset + len(content) + 1]
+        start = 0
+        for run in pc.run_end_encode(paths).run_ends.to_pylist() if len(batch) else ():
+            if paths[start].as_py() != path:
+                if path is not None:
+                    yield finished()
+                path, size, lines, taken, digest = paths[start].as_py(), batch.column("size")[start].as_py(), 0, 0, hashlib.sha256()
+            elif lines:
+                digest.update(b"\n")
+            # The lines lie one after another in memory; the last line feed waits.
+            digest.update(memoryview(content.buffers()[2])[ends[start] : ends[run] - 1])
+            lines, taken, start = lines + run - start, taken + int(ends[run] - ends[start]), run
+    if path is not None:
+        yield finished()
+
+
 def file_manifest(spark: SparkSession, manifest: DataFrame) -> DataFrame:
     """Per landed file: lines, byte size, first 16 hex digits of its SHA-256
     and load time, plus a total row.
 
-    The hash needs a file's bytes in one task (the ``binaryFile`` source);
-    line counts come from the splittable line scan.
+    A digest needs a file's bytes in order, so each file passes one task, line
+    by line from a sorted shuffle: a file of any size takes the same memory.
     """
-    paths = L.manifest_paths(manifest)
-    blobs = (
-        spark.read.format("binaryFile")
-        .load(paths)
-        .select(
-            F.col("length").alias("bytes"),
-            F.substring(F.sha2(F.col("content"), 256), 1, 16).alias("sha256_16"),
-            L.same_spelling(F.col("_metadata.file_path")).alias("_path"),
-        )
+    scanned = spark.read.option("lineSep", "\n").text(L.manifest_paths(manifest)).select(
+        F.concat(F.col("value").cast("binary"), F.lit(b"\n")).alias("line"),
+        L.same_spelling(F.col("_metadata.file_path")).alias("_path"),
+        F.col("_metadata.file_size").alias("size"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"),
     )
-    lines = L.scan_lines(spark, paths).groupBy(L.same_spelling(F.col("_path")).alias("_path")).agg(F.count(F.lit(1)).alias("lines"))
+    ordered = scanned.repartition("_path").sortWithinPartitions("_path", "_block", "_id")
+    digests = ordered.select("_path", "size", "line").mapInArrow(_file_digests, "_path string, lines bigint, bytes bigint, sha256 string")
     m = manifest.select(
         L.same_spelling(F.col("path")).alias("_path"),
         F.col("source_file").alias("source_file"),
         F.date_format("ingested_at", "yyyy-MM-dd_HH-mm-ss").alias("ingested_date"),
         F.col("ingested_at").alias("modified"),
     )
-    per_file = m.join(blobs, "_path", "left").join(lines, "_path", "left").select(
+    # An empty file has no line.
+    per_file = m.join(digests, "_path", "left").select(
         "source_file",
         "ingested_date",
         F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
-        F.col("bytes").cast("bigint"),
-        "sha256_16",
+        F.coalesce("bytes", F.lit(0)).cast("bigint").alias("bytes"),
+        F.substring(F.coalesce("sha256", F.sha2(F.lit(b""), 256)), 1, 16).alias("sha256_16"),
         "modified",
     )
     total = per_file.agg(

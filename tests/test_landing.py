@@ -83,6 +83,26 @@ def test_file_manifest_matches_file_bytes(spark, scratch):
     assert total["bytes"] == len(data) and total["sha256_16"] is None
 
 
+def test_file_digests_across_splits_and_batches(spark, scratch):
+    rows = [(record(volume=i) + "\r\n" * (i % 3 == 0) + "\n").encode() for i in range(400)]
+    bodies = {
+        "long": b"".join(rows), "open": b"".join(rows)[:-1], "empty": b"", "feed": b"\n", "feeds": b"\n\n\n", "bytes": b"\xff\x00\r\n\n\xfe", "one": b"x",
+    }
+    files = [(f"file://{_write(f'{scratch}/digests', name, body)}", name, dt.datetime(2024, 1, 3), "r") for name, body in bodies.items()]
+    old = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.execution.arrow.maxRecordsPerBatch")}
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+        got = {r.source_file: (r.lines, r.bytes, r.sha256_16) for r in I.file_manifest(spark, spark.createDataFrame(files, L.MANIFEST_SCHEMA)).collect()}
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    total = got.pop(None)
+    counted = {name: body.count(b"\n") + (body[-1:] not in (b"", b"\n")) for name, body in bodies.items()}
+    assert got == {name: (counted[name], len(body), hashlib.sha256(body).hexdigest()[:16]) for name, body in bodies.items()}
+    assert total[:2] == (sum(counted.values()), sum(map(len, bodies.values())))
+
+
 FLIGHT_HEADER = '"ICAO Empresa Aérea";"Número Voo";"Código Autorização (DI)";"Código Tipo Linha";"ICAO Aeródromo Origem";"ICAO Aeródromo Destino";"Partida Prevista";"Partida Real";"Chegada Prevista";"Chegada Real";"Situação Voo";"Código Justificativa"'
 
 
