@@ -45,12 +45,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
     a similarity of 0.8 or more between sets of five-word shingles. Rows equal
     in id and text count once."""
     groups = written(similar_groups(docs, "doc_id", "text", words=5, percent=80), "copies")
-    copies = groups.filter("doc_id != component_id").select(F.col("doc_id").alias("_copy")).distinct()
-    kept = docs.join(copies, F.col("doc_id") == F.col("_copy"), "left_anti")
-    # Only rows whose id is repeated pass a shuffle as a whole.
-    repeated = groups.groupBy(F.col("doc_id").alias("_id")).count().filter("count > 1").select("_id")
-    again = F.col("doc_id").eqNullSafe(F.col("_id"))
-    return kept.join(repeated, again, "left_anti").unionByName(kept.join(repeated, again, "left_semi").dropDuplicates(["doc_id", "text"]))
+    copies = groups.filter("doc_id != component_id").select("doc_id").distinct()
+    repeated = groups.groupBy("doc_id").count().filter("count > 1").select("doc_id")
+    repeated = written(repeated.join(copies, "doc_id", "left_anti").select(F.col("doc_id").alias("_id")), "repeated")
+    # Written, both have a known size: while they are small, no document passes
+    # a shuffle but those whose id is repeated.
+    others = written(copies.select(F.col("doc_id").alias("_id")).unionByName(repeated), "others")
+    same = F.col("doc_id").eqNullSafe(F.col("_id"))
+    return docs.join(others, same, "left_anti").unionByName(docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

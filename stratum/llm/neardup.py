@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratum.llm.batches import as_lists, text_slices, written
@@ -103,9 +103,16 @@ def similar_groups(docs: DataFrame, id_col: str, text_col: str, words: int = 5,
         sketched.filter("n > 0").groupBy("node").agg(F.min("id").alias("id"), *[F.min(c).alias(c) for c in ["n", *_PARITY]]),
         "nodes",
     )
-    signed = sketched.select("node", F.explode("signatures").alias("signature"))
-    shared = signed.groupBy("signature").agg(F.min("node").alias("center"), F.max("node").alias("last")).filter("center < last")
-    members = written(signed.join(shared.drop("last"), "signature").distinct(), "buckets")
+    # Most signatures have one node; all of them pass one shuffle, once.
+    bucket = Window.partitionBy("signature")
+    members = written(
+        sketched.select("node", F.explode("signatures").alias("signature"))
+        .withColumns({"center": F.min("node").over(bucket), "last": F.max("node").over(bucket)})
+        .filter("center < last")
+        .select("signature", "node", "center")
+        .distinct(),
+        "buckets",
+    )
 
     def linked(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) that reach the similarity."""
@@ -114,8 +121,9 @@ def similar_groups(docs: DataFrame, id_col: str, text_col: str, words: int = 5,
             pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select("node", "id"), "pairs"
         )
         sets = texts.join(ids, "id").select("node", _shingles(words)("text").alias("of"))
-        # Rows that repeat an id may hold texts of other nodes.
-        sets = written(sets.filter("of.node = node").select("node", "of.s").dropDuplicates(["node"]), "sets")
+        # Rows that repeat an id may hold texts of other nodes. The sets are by
+        # far the largest part: both joins read them from one shuffle.
+        sets = sets.filter("of.node = node").select("node", "of.s").dropDuplicates(["node"])
         common = F.size(F.array_intersect("x.s", "y.s"))
         return written(
             pairs.join(sets.alias("x"), F.col("a") == F.col("x.node"))
