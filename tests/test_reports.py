@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stratum.functions.time import parse_wall_clock, whole_minutes
 from stratum.operators import reports as R
+from stratum.operators.quality import duplicate_count
 
 COLUMNS = (
     "nome_companhia string, nome_aeroporto_origem string, municipio_origem string, uf_origem string, pais_origem string, rota_municipios string, "
@@ -63,3 +64,11 @@ def test_far_dates_and_trailing_newlines_are_no_times(spark):
         whole_minutes(parse_wall_clock("b"), parse_wall_clock("a")).alias("far"), parse_wall_clock("c").alias("cut"), parse_wall_clock(F.lit("2025-01-01 10:00:00")).alias("good")
     ).first()
     assert (row.far, row.cut, row.good) == (None, None, dt.datetime(2025, 1, 1, 10))
+
+
+def test_repeated_rows_are_counted_by_digest(spark):
+    rows = spark.createDataFrame([("a", None), (None, "a"), ("a", None), ("A", None), (None, None), (None, None), ("", None)], "x string, y string")
+    counted = duplicate_count(rows)
+    assert [tuple(r) for r in counted.collect()] == [(7, 2)]
+    # Whole rows would cross the shuffle and fill a task's memory.
+    assert "hashpartitioning(_digest1" in counted._jdf.queryExecution().toString()
