@@ -56,6 +56,18 @@ def test_repeated_rows_and_copies_stay_once(spark, tables):
     assert sorted(r.text for r in left if r.doc_id is None) == sorted([_text(50), _text(51)])
 
 
+def test_documents_are_not_shuffled_to_drop_a_few(spark, tables):
+    docs = _docs(spark, _rows([_text(i % 2990, 6) for i in range(3000)]), [])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+    try:
+        left = P.keep_one_of_each_group(spark, docs, tables)
+        assert left.count() == 2990
+        assert "SortMergeJoin" not in left._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_empty_corpus(spark, tables):
     docs = _docs(spark, [])
     for _, stage in P.STAGES:
