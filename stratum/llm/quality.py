@@ -11,15 +11,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratum.llm.batches import text_slices
+from stratum.llm.batches import text_slices, written
 from stratum.llm.shingles import mix
 
 _SYMBOLS = "#*$%&|<>"
 _SPACES = " \t\n\v\f\r"
 _WINDOW = 5
+TREES, TREE_ROWS = 200, 256
+SCORE_STEPS = 1 << 16
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_digits", "n_marks", "n_distinct")
 FEATURES = ("length", "word_length", "symbols", "repeated_lines", "repeated_words", "line_length", "upper", "digits", "marks", "distinct")
 
@@ -107,7 +109,7 @@ class IsolationForest:
         return 0.0 if n < 2 else 2 * (np.log(n - 1) + 0.5772156649) - 2 * (n - 1) / n
 
     @classmethod
-    def fit(cls, points: np.ndarray, weights: np.ndarray, trees: int = 200, sample: int = 256, seed: int = 7) -> IsolationForest:
+    def fit(cls, points: np.ndarray, weights: np.ndarray, trees: int = TREES, sample: int = TREE_ROWS, seed: int = 7) -> IsolationForest:
         """``weights``: how often a feature is drawn, relative to the others."""
         draw = np.random.default_rng(seed)
         sample = min(sample, len(points))
@@ -141,29 +143,33 @@ class IsolationForest:
         return 2 ** (-total / len(self.features) / self.scale)
 
 
-def separation(points: np.ndarray, good: np.ndarray) -> np.ndarray:
+def separation(labelled: DataFrame) -> np.ndarray:
     """Per feature, how well it tells labelled rows apart: from 0, by chance,
-    to 1, without error (the rank correlation of values and labels)."""
-    found = []
-    for column in points.T:
-        other = np.sort(column[~good])
-        below = np.searchsorted(other, column[good], "left") + np.searchsorted(other, column[good], "right")
-        found.append(abs(below.mean() / len(other) - 1))
-    return np.array(found)
+    to 1, without error (the rank correlation of values and labels).
+
+    Ranks follow from the rows of each value. Values are rounded on a log
+    scale, so there are not many of them, however many rows there are."""
+    values = F.array(*[F.struct(F.lit(i).alias("feature"), F.round(F.log1p(name), 4).alias("value")) for i, name in enumerate(FEATURES)])
+    counted = labelled.select("good", F.inline(values)).groupBy("feature", "value").agg(
+        F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")
+    )
+    until = F.sum("bad").over(Window.partitionBy("feature").orderBy("value"))
+    ranked = counted.withColumn("ranks", F.col("good").cast("double") * (2 * until - F.col("bad")))
+    found = ranked.groupBy("feature").agg(F.abs(F.sum("ranks") / F.sum("good") / F.sum("bad") - 1).alias("separation")).collect()
+    return np.array([r["separation"] for r in sorted(found)])
 
 
-def calibrated_threshold(scores: np.ndarray, good: np.ndarray, keep: float) -> float:
+def calibrated_threshold(scores: np.ndarray, good: np.ndarray, bad: np.ndarray, keep: float) -> float:
     """The threshold that best separates labelled rows (true minus false
     rejections), among those that keep the share ``keep`` of the good ones.
-    Without both kinds of rows it is the share alone, or 1."""
-    if not good.any():
-        return 1.0
-    least = float(np.quantile(scores[good], keep, method="higher"))
-    if good.all():
-        return least
-    steps = np.unique(np.r_[least, scores[scores > least]])
-    gain = [(scores[~good] > s).mean() - (scores[good] > s).mean() for s in steps[:: max(1, len(steps) // 1000)]]
-    return float(steps[:: max(1, len(steps) // 1000)][int(np.argmax(gain))])
+    ``scores`` ascend; ``good`` and ``bad`` are the rows that have each.
+    Without bad rows it is the share alone."""
+    kept = np.cumsum(good) / good.sum()
+    least = int(np.argmax(kept >= keep))
+    if not bad.any():
+        return float(scores[least])
+    gain = kept - np.cumsum(bad) / bad.sum()
+    return float(scores[least + int(np.argmax(gain[least:]))])
 
 
 def judge_quality(
@@ -172,39 +178,48 @@ def judge_quality(
     labels: DataFrame,
     label_by: str,
     label: str,
-    sample_rows: int = 20_000,
     keep: float = 0.995,
 ) -> DataFrame:
     """``measured`` (with ``counts``) with base_failed, anomaly and kept.
 
     The base rules ask for ten words, and for at most a fifth of the words in
-    repeated windows. Forest and threshold are fitted to about ``sample_rows``
-    labelled rows that pass them. Without rows labelled 1 only the base rules
-    decide.
+    repeated windows. All labelled rows that pass them decide how often each
+    feature is split and where the threshold lies. The trees of an isolation
+    forest are each grown on a few rows, which are drawn from all of them.
+    Without rows labelled 1 only the base rules decide.
     """
     failed = (F.col("counts.n_words") < 10) | (100 * F.col("counts.n_repeat_words") > 20 * F.col("counts.n_words"))
     judged = measured.withColumn("base_failed", failed)
     known = labels.select(F.col(label_by).alias("_by"), F.col(label).alias("_label")).filter("_by is not null and _label is not null")
-    n = known.count()
-    steps = 1 << 20
-    drawn = known.filter(F.pmod(F.xxhash64("_by"), F.lit(steps)) < -(-sample_rows * steps // max(n, 1)))
-    sample = judged.filter("not base_failed").join(drawn, F.col(by) == F.col("_by")).select("_label", *rule_features()).toPandas()
-    good = sample.pop("_label").to_numpy() == 1
-    points = sample.to_numpy(np.float64)
-    if not good.any():
+    labelled = written(
+        judged.filter("not base_failed")
+        .join(known, F.col(by) == F.col("_by"))
+        .select((F.col("_label") == 1).alias("good"), F.xxhash64("_by").alias("draw"), *rule_features()),
+        "labelled",
+    )
+    n_good, n_bad = labelled.agg(F.count_if("good"), F.count_if(~F.col("good"))).first()
+    if not n_good:
         return judged.withColumn("anomaly", F.lit(None).cast("double")).withColumn("kept", ~F.col("base_failed"))
     # Statistics that tell the labels apart clearly are split most often.
-    weights = separation(points, good) ** 8 if not good.all() else np.ones(len(FEATURES))
-    # Anomalies hide each other when there are many: few go into the forest.
-    others = np.flatnonzero(~good)[: good.sum() // 50 + 1]
-    forest = IsolationForest.fit(points[np.r_[np.flatnonzero(good), others]], weights)
-    threshold = calibrated_threshold(forest.score(points), good, keep)
+    weights = separation(labelled) ** 8 if n_bad else np.ones(len(FEATURES))
+    # Rows for every tree. Anomalies hide each other when there are many: few go
+    # into the forest.
+    steps, rows = 1 << 20, min(n_good, TREES * TREE_ROWS)
+    good_share, bad_share = -(-rows * steps // n_good), -(-(rows // 50 + 1) * steps // max(n_bad, 1))
+    drawn = labelled.filter(F.pmod("draw", F.lit(steps)) < F.when(F.col("good"), good_share).otherwise(bad_share)).toPandas().sort_values("draw")
+    drawn = drawn if drawn["good"].any() else labelled.filter("good").limit(TREE_ROWS).toPandas()
+    forest = IsolationForest.fit(drawn[list(FEATURES)].to_numpy(np.float64), weights)
     shared = measured.sparkSession.sparkContext.broadcast(forest)
 
     @F.arrow_udf("double")
     def anomaly(*columns: pa.Array) -> pa.Array:
         return pa.array(shared.value.score(np.stack([c.to_numpy(zero_copy_only=False) for c in columns], axis=1)))
 
+    # Rows per score, rounded up to one of 65,536 steps: a threshold on a step
+    # rejects the same rows with rounded scores as with exact ones.
+    scored = labelled.select("good", (F.ceil(anomaly(*FEATURES) * SCORE_STEPS) / SCORE_STEPS).alias("score"))
+    by_score = scored.groupBy("score").agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")).toPandas().sort_values("score")
+    threshold = calibrated_threshold(*[by_score[c].to_numpy() for c in ("score", "good", "bad")], keep)
     return judged.withColumn("anomaly", anomaly(*rule_features())).withColumn(
         "kept", ~F.col("base_failed") & (F.col("anomaly") <= threshold)
     )

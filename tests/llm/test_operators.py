@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from stratum.llm.decontamination import find_passages
 from stratum.llm.language import identify_language, train_language_model
@@ -265,6 +266,16 @@ def test_quality_counts_and_verdicts(spark, docs):
     assert none.filter("kept").count() == 1060
 
 
+def test_every_labelled_row_decides_on_the_threshold(spark):
+    # Made-up counts of 60,000 texts, all labelled good: at most one in 200 may go.
+    names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_digits", "n_marks", "n_distinct")
+    count = {name: F.pmod(F.xxhash64("id", F.lit(i)), F.lit(90)) + (100 if i in (0, 1, 9) else 0) for i, name in enumerate(names)}
+    count["n_repeat_words"] = F.lit(0)
+    rows = spark.range(60_000).select("id", F.struct(*[c.cast("bigint").alias(n) for n, c in count.items()]).alias("counts"), F.lit(1).alias("quality"))
+    gone = judge_quality(rows.drop("quality"), "id", rows, "id", "quality").filter("not kept").count()
+    assert 290 <= gone <= 300
+
+
 def test_repeated_passages_stay_once(spark):
     passage = _prose(1, 70)
     rows = [(1, f"{_prose(2, 50)} {passage} {_prose(3, 50)}"), (2, f"{_prose(4, 31)} {passage} {_prose(5, 80)}"), (3, _prose(6, 90)), (4, None), (None, passage), (5, "")]
