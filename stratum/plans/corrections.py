@@ -20,10 +20,12 @@ from stratum.functions.numeric import rounded_mean, rounded_percent
 from stratum.operators import modeling as M
 from stratum.operators import reloads as RL
 from stratum.operators import reports as R
+from stratum.operators.quality import row_digest
 from stratum.sources import writers as W
 
 FILE = "_arquivo_origem"
 GROUP = ["nome_companhia", "mes_referencia"]
+DIGEST = ["_digest1", "_digest2"]
 
 # Turns silver flights into the wide flight table.
 ToWide = Callable[[DataFrame], DataFrame]
@@ -52,6 +54,16 @@ def merge_load(stored: DataFrame, load: DataFrame) -> DataFrame:
     return both.join(newest, _same(RL.FLIGHT_IDENTITY) & (F.struct("_ingerido_em", "_kept") == F.col("_newest")), "left_semi").drop("_kept")
 
 
+def _moved_flights(touched: DataFrame, merged: DataFrame, others: DataFrame) -> DataFrame:
+    """The flights that only the old (``_new`` 0) or only the merged rows (1)
+    of the touched files tell of, and no row of the ``others``. Each is 16
+    bytes, so that whole rows of the store need not meet."""
+    digest = row_digest(M.DEDUPE_KEYS)
+    sides = touched.select(*digest, F.lit(0).alias("_new")).unionByName(merged.select(*digest, F.lit(1).alias("_new")))
+    one_side = sides.groupBy(*DIGEST).agg(F.min("_new").alias("_new"), F.max("_new").alias("_last")).filter("_new = _last")
+    return one_side.drop("_last").join(others.select(*digest), DIGEST, "left_anti")
+
+
 def _paths(store: str) -> tuple[str, str]:
     return f"{store.rstrip('/')}/silver", f"{store.rstrip('/')}/report"
 
@@ -79,15 +91,22 @@ def apply_load(spark: SparkSession, load: DataFrame, store: str, to_wide: ToWide
     """
     flights, report = _paths(store)
     silver = spark.read.schema(load.schema).parquet(flights)
-    files = _keys(load, [FILE]).distinct()
+    # A load covers few files; the stored flights are not shuffled to find theirs.
+    files = F.broadcast(_keys(load, [FILE]).distinct())
     touched = silver.join(files, _same([FILE]), "left_semi")
     staged = f"{store.rstrip('/')}/staged/{_newest_report(spark, store)[1] + 1}"
     W.refresh_table(merge_load(touched, load), staged)
     merged = spark.read.schema(load.schema).parquet(staged)
 
     others = silver.join(files, _same([FILE]), "left_anti")
-    added = merged.join(_keys(silver, M.DEDUPE_KEYS), _same(M.DEDUPE_KEYS), "left_anti")
-    gone = touched.join(_keys(merged.unionByName(others), M.DEDUPE_KEYS), _same(M.DEDUPE_KEYS), "left_anti")
+    moved = f"{store.rstrip('/')}/moved/{_newest_report(spark, store)[1] + 1}"
+    W.refresh_table(_moved_flights(touched, merged, others), moved)
+    added, gone = (
+        rows.withColumns(dict(zip(DIGEST, row_digest(M.DEDUPE_KEYS))))
+        .join(spark.read.parquet(moved).filter(F.col("_new") == new), DIGEST, "left_semi")
+        .drop(*DIGEST)
+        for rows, new in ((merged, 1), (touched, 0))
+    )
     changes = R.report_sums(to_wide(added), GROUP)
     minus = R.report_sums(to_wide(gone), GROUP)
     sums = [c for c in changes.columns if c not in GROUP]

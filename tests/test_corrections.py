@@ -85,3 +85,12 @@ def test_reloads_reach_every_table_of_a_lake(spark, scratch):
             P.carry_reloads(spark, arriving, airports, carriers, codes, f"{scratch}/{name}")
         changes = P.flight_layer_changes(spark, f"{scratch}/fresh", f"{scratch}/{name}", P.DERIVED_FLIGHT_TABLES).collect()
         assert len(changes) == 5 and all(r.linhas_antes and not r.mudou for r in changes)
+
+
+def test_moved_flights_are_those_no_other_row_tells_of(spark):
+    def flights(*codes):
+        return spark.createDataFrame([(c,) * len(M.DEDUPE_KEYS) for c in codes], ", ".join(f"{c} string" for c in M.DEDUPE_KEYS))
+
+    moved = CO._moved_flights(flights("a", "b", "b", None), flights("b", "c", "c", "d"), flights("a", "d"))
+    names = {tuple(r)[:2]: r.icao_empresa for r in flights("a", "b", "c", "d", None).select(*CO.row_digest(M.DEDUPE_KEYS), "icao_empresa").collect()}
+    assert sorted((r._new, names[r._digest1, r._digest2]) for r in moved.collect()) == [(0, None), (1, "c")]
