@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from stratum.session import has_shared_dir, materialize, new_work_dir
 
 # Characters of text that one slice holds; a longer text is a slice of its own.
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 1_000_000
 
 
 def written(df: DataFrame, purpose: str) -> DataFrame:

@@ -9,9 +9,11 @@ import time
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from stratum.llm.batches import text_slices
 from stratum.llm.decontamination import find_passages
 from stratum.llm.language import identify_language, train_language_model
 from stratum.llm.mixing import mix_sources
@@ -266,6 +268,12 @@ def test_quality_counts_and_verdicts(spark, docs):
     assert none.filter("kept").count() == 1060
 
 
+def test_slices_of_texts_are_small():
+    parts = list(text_slices(pa.array([None, *["x" * 1000] * 3000])))
+    assert sum(parts, []) == [None, *["x" * 1000] * 3000]
+    assert len(parts) == 3
+
+
 def test_every_labelled_row_decides_on_the_threshold(spark):
     # Made-up counts of 60,000 texts, all labelled good: at most one in 200 may go.
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_digits", "n_marks", "n_distinct")
