@@ -44,35 +44,60 @@ def _nodes(sets: list[np.ndarray]) -> np.ndarray:
     return mix(np.array([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64) ^ sizes).view(np.int64)
 
 
-def _sketch(size: int, percent: int):
-    @F.arrow_udf(f"n bigint, node bigint, signatures array<bigint>, {', '.join(f'{p} bigint' for p in _PARITY)}")
+def _sketch(size: int):
+    @F.arrow_udf(f"n bigint, node bigint, {', '.join(f'{p} bigint' for p in _PARITY)}")
     def sketch(texts: pa.Array) -> pa.Array:
         parts = []
         for part in text_slices(texts):
             sets = shingle_sets(part, size)
-            sizes = np.array([len(s) for s in sets], np.int64)
             parity = _parities(sets)
             parts.append(pa.StructArray.from_arrays(
-                [pa.array(sizes), pa.array(_nodes(sets)), as_lists(signatures(sets, percent), pa.int64())]
+                [pa.array(np.array([len(s) for s in sets], np.int64)), pa.array(_nodes(sets))]
                 + [pa.array(parity[:, i].copy()) for i in range(_PARITY_WORDS)],
-                ["n", "node", "signatures", *_PARITY],
+                ["n", "node", *_PARITY],
             ))
         return pa.concat_arrays(parts)
 
     return sketch
 
 
-def _shingles(size: int):
-    @F.arrow_udf("node bigint, s array<bigint>")
-    def shingles(texts: pa.Array) -> pa.Array:
+def _signed(size: int, percent: int):
+    @F.arrow_udf("node bigint, signatures array<bigint>")
+    def signed(texts: pa.Array) -> pa.Array:
         parts = []
         for part in text_slices(texts):
             sets = shingle_sets(part, size)
-            parts.append(pa.StructArray.from_arrays([pa.array(_nodes(sets)), as_lists(sets, pa.int64())], ["node", "s"]))
+            parts.append(pa.StructArray.from_arrays(
+                [pa.array(_nodes(sets)), as_lists(signatures(sets, percent), pa.int64())], ["node", "signatures"]
+            ))
         return pa.concat_arrays(parts)
 
-    # Spark would otherwise work out the sets once more for a filter on them.
-    return shingles.asNondeterministic()
+    # Spark would otherwise work out the signatures once for each field.
+    return signed.asNondeterministic()
+
+
+def _node_of(size: int):
+    @F.arrow_udf("bigint")
+    def node_of(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([pa.array(_nodes(shingle_sets(part, size))) for part in text_slices(texts)])
+
+    # Spark would otherwise work out the node of every text before the join.
+    return node_of.asNondeterministic()
+
+
+def _similar(size: int, percent: int):
+    @F.arrow_udf("boolean")
+    def similar(texts: pa.Array, others: pa.Array) -> pa.Array:
+        found: list[bool] = []
+        for part in text_slices(texts):
+            beside = others.slice(len(found), len(part))
+            sets = zip(shingle_sets(part, size), (s for own in text_slices(beside) for s in shingle_sets(own, size)))
+            for x, y in sets:
+                common = len(np.intersect1d(x, y, assume_unique=True))
+                found.append(common * 100 >= (len(x) + len(y) - common) * percent)
+        return pa.array(found, pa.bool_())
+
+    return similar
 
 
 def _may_link(percent: int) -> Column:
@@ -97,16 +122,18 @@ def similar_groups(docs: DataFrame, id_col: str, text_col: str, words: int = 5,
     empty result. Rows that repeat an id stay, with that id's component.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    sketched = written(texts.select("id", _sketch(words, percent)("text").alias("s")).select("id", "s.*"), "signatures")
+    sketched = written(texts.select("id", _sketch(words)("text").alias("s")).select("id", "s.*"), "signatures")
     # One text stands for each node: sizes and parities follow from the set.
     nodes = written(
         sketched.filter("n > 0").groupBy("node").agg(F.min("id").alias("id"), *[F.min(c).alias(c) for c in ["n", *_PARITY]]),
         "nodes",
     )
-    # Most signatures have one node; all of them pass one shuffle, once.
+    # Most signatures have one node. They are by far the largest part: all of
+    # them pass one shuffle, once, and only shared ones are written.
     bucket = Window.partitionBy("signature")
     members = written(
-        sketched.select("node", F.explode("signatures").alias("signature"))
+        texts.select(_signed(words, percent)("text").alias("of"))
+        .select("of.node", F.explode("of.signatures").alias("signature"))
         .withColumns({"center": F.min("node").over(bucket), "last": F.max("node").over(bucket)})
         .filter("center < last")
         .select("signature", "node", "center")
@@ -120,15 +147,14 @@ def similar_groups(docs: DataFrame, id_col: str, text_col: str, words: int = 5,
         ids = written(
             pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select("node", "id"), "pairs"
         )
-        sets = texts.join(ids, "id").select("node", _shingles(words)("text").alias("of"))
-        # Rows that repeat an id may hold texts of other nodes. The sets are by
-        # far the largest part: both joins read them from one shuffle.
-        sets = sets.filter("of.node = node").select("node", "of.s").dropDuplicates(["node"])
-        common = F.size(F.array_intersect("x.s", "y.s"))
+        # Rows that repeat an id may hold texts of other nodes. Texts take half
+        # the room of their sets; both joins read them from one shuffle.
+        held = texts.join(ids, "id").select("node", "text", _node_of(words)("text").alias("of"))
+        held = held.filter("of = node").select("node", "text").dropDuplicates(["node"])
         return written(
-            pairs.join(sets.alias("x"), F.col("a") == F.col("x.node"))
-            .join(sets.alias("y"), F.col("b") == F.col("y.node"))
-            .filter(common * 100 >= (F.size("x.s") + F.size("y.s") - common) * percent)
+            pairs.join(held.alias("x"), F.col("a") == F.col("x.node"))
+            .join(held.alias("y"), F.col("b") == F.col("y.node"))
+            .filter(_similar(words, percent)("x.text", "y.text"))
             .select("a", "b"),
             "links",
         )

@@ -25,6 +25,7 @@ from stratum.llm.repeats import drop_repeats
 from stratum.llm.sharding import cut_units, shard_in_order, shard_texts
 from stratum.llm.tokens import TokenTransducer, count_tokens
 from stratum.llm.urls import Rule, judge_urls
+from stratum.session import shared_dir
 
 WORDS = [f"{a}{b}{c}" for a in "bdfgk" for b in "aeiou" for c in ("n", "r", "st", "lm")]
 ODD = [None, "", " \n\t", "One", "one ONE", "É é 42", "x" * 5000]
@@ -109,6 +110,18 @@ def test_a_large_group_of_near_copies_is_connected(spark):
     assert 1 < sum(r == 0 for r in plain.values()) <= 300
 
 
+def test_groups_of_long_texts_leave_little_on_disk(spark):
+    def stored():
+        return sum(os.path.getsize(os.path.join(at, f)) for at, _, files in os.walk(shared_dir(spark)) for f in files)
+
+    random.seed(5)
+    rows = [(i, " ".join(str(random.getrandbits(20)) for _ in range(3000))) for i in range(300)]
+    docs = spark.createDataFrame(rows, "id long, text string")
+    before = stored()
+    assert similar_groups(docs, "id", "text").filter("id = component_id").count() == 300
+    assert stored() - before < 1_000_000
+
+
 def test_similar_sets_share_a_signature():
     draw = np.random.default_rng(3)
     for size in (9, 10, 40, 300, 2000):
