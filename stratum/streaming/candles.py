@@ -27,6 +27,11 @@ from stratum.operators import quotes as QU
 from stratum.operators.alerts import ticker_alerts
 from stratum.streaming.sources import QUOTE_BRONZE_SCHEMA, quote_stream
 
+# Lines that one task sorts, about: some 600 bytes of memory each.
+TASK_LINES = 100_000
+# Most bytes of files in a scan's task. An opened file counts as 4 MB, so a task reads two files at most.
+SCAN_BYTES = 8 << 20
+
 CANDLE_OUTPUT = ["ticker", "timeframe", "time", "tipo_mercado", "open", "high", "low", "close", "volume_total"]
 
 
@@ -78,6 +83,14 @@ def merge_lines(lines: DataFrame, state_dir: str, years: list[int], version: int
     _record_versions(spark, state_dir, years, version)
 
 
+def _size_tasks(spark: SparkSession, lines: int, partitions: int) -> None:
+    """Let tasks of about ``TASK_LINES`` lines share the next merge of ``lines``
+    lines, ``partitions`` tasks at least. They also write the kept lines, so
+    that the next merge finds small files."""
+    spark.conf.set("spark.sql.shuffle.partitions", max(partitions, -(-lines // TASK_LINES)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", SCAN_BYTES)
+
+
 def start_candle_stream(
     spark: SparkSession,
     source_dir: str,
@@ -86,10 +99,17 @@ def start_candle_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
         # File years of one batch: a handful of values.
-        years = [r["year"] for r in batch.select("year").distinct().collect() if r["year"] is not None]
+        new = {r["year"]: r["count"] for r in batch.groupBy("year").count().collect() if r["year"] is not None}
+        years = list(new)
         if years:
+            # The batch's session is the stream's own copy: other jobs keep their settings.
+            own = batch.sparkSession
+            kept = _kept_lines(own, state_dir, years, batch_id)
+            _size_tasks(own, sum(new.values()) + (0 if kept is None else kept.count()), partitions)
             merge_lines(batch, state_dir, years, batch_id)
         else:
             _record_versions(spark, state_dir, [], batch_id)

@@ -12,6 +12,7 @@ from stratum.streaming import delays as SD
 from stratum.streaming import punctuality as SP
 from stratum.streaming import quarantine as SQ
 from tests.compare import rows_of_spark
+from tests.quote_records import record
 
 
 def _land(df, root, pieces, start, stop):
@@ -122,3 +123,27 @@ def test_a_later_batch_reads_only_the_deciding_lines(spark, sf_tables, scratch):
     kept = SC._kept_lines(spark, scratch, [year], 3)
     assert kept.count() <= lines.select("content").distinct().count()
     assert all("version=2" in path for path in kept.inputFiles())
+
+
+def test_more_lines_make_more_tasks_not_larger_ones(spark, scratch, monkeypatch):
+    monkeypatch.setattr(SC, "TASK_LINES", 50, raising=False)
+    combine = "spark.sql.adaptive.coalescePartitions.enabled"
+    settings = [combine, "spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes"]
+    before = {k: spark.conf.get(k) for k in settings}
+    spark.conf.set(combine, "false")
+    try:
+        for batch in range(2):
+            lines = [(record(ticker=f"T{batch}N{n}", volume=100), f"COTAHIST_A2024.TXT-{batch}", n) for n in range(1000)]
+            spark.createDataFrame(lines, "content string, _source_file string, line_no bigint").selectExpr(
+                "content", "timestamp'2025-01-02 00:00:00' _ingested_at", "_source_file", "'run' _dag_run_id", "2024 year",
+                "'2025-01-02_00-00-00' _ingested_date", "line_no",
+            ).write.parquet(f"{scratch}/src/{batch}")
+            SC.start_candle_stream(spark, f"{scratch}/src", f"{scratch}/state", f"{scratch}/ck").awaitTermination()
+    finally:
+        spark.conf.set(combine, before[combine])
+    # A task writes one file of a year's kept lines.
+    kept = SC._kept_lines(spark, f"{scratch}/state", [2024], 2)
+    sizes = [r["count"] for r in kept.groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 2000 and max(sizes) < 100
+    assert SC.read_daily_candles(spark, f"{scratch}/state").count() == 2000
+    assert {k: spark.conf.get(k) for k in settings} == before
